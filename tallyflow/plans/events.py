@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import running, totals, windows
+from tallyflow.session import fresh_path
+from tallyflow.sinks.files import read_report, write_report
 from tallyflow.sources.events import read_events
 from tallyflow.sources.tables import table_path
 
@@ -199,7 +201,7 @@ def line_windows_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return _event_windows(spark, folder, ["line_id"], HOUR_MS)
 
 
-WINDOW_REPORT_SQL = _late_cte().format(size=WINDOW_MS) + """
+WINDOW_REPORT_LINES_SQL = _late_cte().format(size=WINDOW_MS) + """
 SELECT window_start, line_id,
        '[Result]Line: ' || coalesce(line_id, 'null') || ', Count: '
          || coalesce(CAST(CAST(sum(qty) AS BIGINT) AS VARCHAR), 'null') AS text
@@ -297,7 +299,7 @@ def window_session(spark: SparkSession, folder: str) -> DataFrame:
     return windows.session_totals(ev, "line_id", SESSION_GAP_MS)
 
 
-SINK_REPORT_SQL = """
+REPORT_LINES_SQL = """
 WITH t AS (
   SELECT seq, product_id, line_id,
     CAST(sum(qty) OVER (PARTITION BY product_id, line_id ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS pair_total,
@@ -317,3 +319,23 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     keyings = {"pair_total": ("product_id", "line_id"), "overall_total": ()}
     return running.report_lines(running.running_totals(src, keyings))
 
+
+
+def window_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The window report written as text files, and read back."""
+    lines = window_report_lines(spark, folder)
+    out = fresh_path(spark, "window-report")
+    write_report(lines, out)
+    return read_report(spark, out, lines.schema)
+
+
+def sink_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The plant job's per-event report written as text files, and read back."""
+    lines = report_lines(spark, folder)
+    out = fresh_path(spark, "totals-report")
+    write_report(lines, out)
+    return read_report(spark, out, lines.schema)
+
+
+WINDOW_REPORT_SQL = WINDOW_REPORT_LINES_SQL
+SINK_REPORT_SQL = REPORT_LINES_SQL

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyflow.functions.timecols import epoch_millis
 from tallyflow.operators import keyed, messages, windows
 from tallyflow.plans.store import store
+from tallyflow.session import fresh_path
+from tallyflow.sinks.files import write_table
+from tallyflow.sinks.topics import message_json, publish
 from tallyflow.sources.tables import table_path
 from tallyflow.sources.topics import read_topic, topic_values
 
@@ -172,3 +175,48 @@ def source_topic(spark: SparkSession, folder: str) -> DataFrame:
 def source_topic_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each record as (parsed value or null, metadata: offset, topic, partition)."""
     return messages.envelope(output_records(spark, folder))
+
+
+def split_dirty_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Dirty records set aside in a quarantine table (written, then read back).
+
+    The valid records go on to the consumer's output in the same pass.
+    """
+    classified = messages.classify(output_records(spark, folder))
+    base = fresh_path(spark, "output-split")
+    write_table(messages.valid_messages(classified), f"{base}/valid")
+    write_table(messages.rejected_messages(classified), f"{base}/rejects")
+    return spark.read.parquet(f"{base}/rejects").select("partition", "offset", "raw_value")
+
+
+SINK_TOPIC_SQL = PARSE_CTE + """
+SELECT CAST(NULL AS BLOB) AS key,
+       json_object('productId', productId, 'count', count)::VARCHAR AS value
+FROM parsed WHERE is_valid
+"""
+
+
+def sink_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages published unkeyed as JSON to a new topic, read back."""
+    classified = messages.classify(output_records(spark, folder)).where(F.col("is_valid"))
+    topic_path = fresh_path(spark, "topic-plant.output.valid")
+    publish(classified, "plant.output.valid", value=message_json(), timestamp="timestamp",
+            path=topic_path)
+    back = read_topic(spark, "plant.output.valid", path=topic_path)
+    return back.select("key", F.col("value").cast("string").alias("value"))
+
+
+TOPIC_PUBLISH_JOB_SQL = """
+SELECT CAST(NULL AS BLOB) AS key, decode(value) AS value, "timestamp" AS time
+FROM output_messages WHERE value IS NOT NULL
+"""
+
+
+def topic_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A bounded set of strings published unkeyed with their time, as a reader sees them."""
+    values = output_records(spark, folder).where(F.col("value").isNotNull())
+    topic_path = fresh_path(spark, "topic-plant.published")
+    publish(values, "plant.published", value=F.col("value"), timestamp="timestamp", path=topic_path)
+    back = read_topic(spark, "plant.published", path=topic_path)
+    return back.select("key", F.col("value").cast("string").alias("value"),
+                       F.col("timestamp").alias("time"))

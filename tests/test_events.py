@@ -27,9 +27,11 @@ CASES = [
     ("window_processing_time", None),
     ("window_session", None),
     ("report_lines", "seq"),
+    ("window_report", None),
+    ("sink_report", "seq"),
 ]
 
-SQL_NAMES = {"window_report_lines": "WINDOW_REPORT_SQL", "report_lines": "SINK_REPORT_SQL"}
+SQL_NAMES = {}
 
 
 @pytest.fixture(scope="module")
