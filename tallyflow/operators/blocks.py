@@ -74,7 +74,8 @@ def _null_of(df: DataFrame, name: str) -> Column:
 
 
 def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
-                order: Sequence[str], blocks: int | None = None) -> DataFrame:
+                order: Sequence[str], blocks: int | None = None,
+                initial: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Running sums of ``value`` in ``order``, one output column per keying.
 
     ``keyings`` maps an output column name to the key columns it groups by
@@ -82,6 +83,10 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
     key value. Each row's result is the 64-bit sum of non-null ``value`` over
     the rows of its group up to and including itself, null while none is
     non-null. All keyings share one read and one pair of exchanges.
+
+    ``initial`` optionally gives, per keying, totals carried in from earlier
+    input (key columns plus ``total``), as for a stream's next micro-batch;
+    they count as rows before the first block.
     """
     n = blocks or default_blocks(df.sparkSession)
     cols = df.columns
@@ -93,6 +98,10 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
     for i, name in enumerate(names):
         keys = list(keyings[name])
         per_block = blocked.groupBy(BLOCK, *keys).agg(F.sum(value).alias("_part"))
+        if initial and name in initial:
+            carried = initial[name].select(F.lit(-1).alias(BLOCK), *keys,
+                                           F.col("total").cast("bigint").alias("_part"))
+            per_block = per_block.unionByName(carried)
         earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         off = (per_block.select(BLOCK, *keys, F.sum("_part").over(earlier).alias("_off"))
                .where(F.col("_off").isNotNull()))
