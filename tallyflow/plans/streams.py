@@ -50,6 +50,11 @@ def totals_cube_stream(spark: SparkSession, folder: str) -> DataFrame:
                        ["product_id", "line_id", "grouping_id"]).select(*schema.fieldNames())
 
 
+WINDOW_GLOBAL_SQL = """
+SELECT line_id, CAST(sum(qty) AS BIGINT) AS total FROM production_events GROUP BY line_id
+"""
+
+
 def window_global(spark: SparkSession, folder: str) -> DataFrame:
     """One endless window per line; the complete result after every trigger, here the last."""
     root = fresh_path(spark, "window-global")
