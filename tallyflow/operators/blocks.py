@@ -20,11 +20,12 @@ partitioning and the final windows run without another exchange.
 Block ids come from ``spark_partition_id()`` after the range exchange, and
 Spark's range sampler may pick other bounds each time the exchange is
 planned anew. So the blocked rows are computed once and checkpointed into the
-shared checkpoint folder; every branch then reads the same blocks, the
-checkpoint keeps the hash-by-block partitioning for the windows, and a lost
-executor recomputes from the checkpoint rather than from the source.
+shared checkpoint folder; every branch then reads the same blocks, and a lost
+executor recomputes from the checkpoint rather than from the source. (With
+adaptive execution a checkpoint does not keep a known partitioning, so rows
+are hashed by block after it, once, where the windows need it.)
 
-Cost: one range exchange, one hash exchange and one checkpoint write of the
+Cost: one range exchange, one checkpoint write and one hash exchange of the
 input, plus small exchanges of per-block partials. No task ever holds more
 than one block.
 """
@@ -60,24 +61,29 @@ def colocate(df: DataFrame, blocks: int | None = None) -> DataFrame:
 
 def ordered_blocks(df: DataFrame, order: Sequence[str | Column],
                    blocks: int | None = None) -> DataFrame:
-    """Blocked rows, computed once: split by ``order``, one block per partition.
+    """Blocked rows, computed once: split by ``order`` into contiguous blocks.
 
     The result is checkpointed (to the session's checkpoint folder) so that
     all later uses see the same block of every row.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return colocate(split_blocks(df, order, blocks), blocks).checkpoint(eager=True)
+    return split_blocks(df, order, blocks).checkpoint(eager=True)
 
 
 def _null_of(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast(df.schema[name].dataType).alias(name)
 
 
+_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
 def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
                 order: Sequence[str], blocks: int | None = None,
-                initial: Mapping[str, DataFrame] | None = None) -> DataFrame:
+                initial: Mapping[str, DataFrame] | None = None, how: str = "sum") -> DataFrame:
     """Running sums of ``value`` in ``order``, one output column per keying.
 
+    ``how`` may also be ``min`` or ``max`` for a running minimum or maximum.
+
     ``keyings`` maps an output column name to the key columns it groups by
     (an empty list is the grand total). Keys compare null-safely: null is a
     key value. Each row's result is the 64-bit sum of non-null ``value`` over
@@ -92,29 +98,31 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
     cols = df.columns
     names = list(keyings)
     offsets = [f"_off{i}" for i in range(len(names))]
+    out_type = "bigint" if how == "sum" else df.schema[value].dataType
     blocked = ordered_blocks(df, order, n)
 
     parts = []
     for i, name in enumerate(names):
         keys = list(keyings[name])
-        per_block = blocked.groupBy(BLOCK, *keys).agg(F.sum(value).alias("_part"))
+        agg = _AGGREGATES[how]
+        per_block = blocked.groupBy(BLOCK, *keys).agg(agg(value).alias("_part"))
         if initial and name in initial:
             carried = initial[name].select(F.lit(-1).alias(BLOCK), *keys,
-                                           F.col("total").cast("bigint").alias("_part"))
+                                           F.col("total").cast(df.schema[value].dataType if how != "sum" else "bigint").alias("_part"))
             per_block = per_block.unionByName(carried)
         earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        off = (per_block.select(BLOCK, *keys, F.sum("_part").over(earlier).alias("_off"))
+        off = (per_block.select(BLOCK, *keys, agg("_part").over(earlier).alias("_off"))
                .where(F.col("_off").isNotNull()))
         marker = off.select(
             BLOCK,
             *[F.col(c) if c in keys else _null_of(df, c) for c in cols],
             F.lit(0).alias(ROW_KIND),
-            *[(F.col("_off") if j == i else F.lit(None).cast("bigint")).alias(o)
+            *[(F.col("_off") if j == i else F.lit(None)).cast(out_type).alias(o)
               for j, o in enumerate(offsets)])
         parts.append(colocate(marker, n))
 
-    merged = blocked.select(BLOCK, *cols, F.lit(1).alias(ROW_KIND),
-                            *[F.lit(None).cast("bigint").alias(o) for o in offsets])
+    merged = colocate(blocked.select(BLOCK, *cols, F.lit(1).alias(ROW_KIND),
+                                     *[F.lit(None).cast(out_type).alias(o) for o in offsets]), n)
     for part in parts:
         merged = merged.unionByName(part)
 
@@ -124,8 +132,8 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
         keys = list(keyings[name])
         w = (Window.partitionBy(BLOCK, *keys).orderBy(ROW_KIND, *order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        contribution = F.when(is_row, F.col(value).cast("bigint")).otherwise(F.col(offsets[i]))
-        out = out.withColumn(name, F.sum(contribution).over(w))
+        contribution = F.when(is_row, F.col(value).cast(out_type)).otherwise(F.col(offsets[i]))
+        out = out.withColumn(name, _AGGREGATES[how](contribution).over(w))
     return out.where(is_row).select(*cols, *names)
 
 
@@ -175,7 +183,7 @@ def gap_sessions(df: DataFrame, key: str, time: str, gap: int, out: str,
     markers = prev_last.select(
         BLOCK, *[F.col(c) if c in (key, time) else _null_of(df, c) for c in cols],
         F.lit(0).alias(ROW_KIND))
-    data = blocked.select(BLOCK, *cols, F.lit(1).alias(ROW_KIND))
+    data = colocate(blocked.select(BLOCK, *cols, F.lit(1).alias(ROW_KIND)), n)
     merged = data.unionByName(colocate(markers, n))
     prev = F.lag(time).over(in_block)
     flagged = merged.withColumn(
