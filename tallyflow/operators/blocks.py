@@ -41,6 +41,7 @@ from tallyflow.session import default_blocks, ensure_checkpoint_dir
 
 BLOCK = "_block"
 ROW_KIND = "_row_kind"  # 0 = marker carrying earlier blocks' result, 1 = data row
+TIE = "_tie"
 
 
 def split_blocks(df: DataFrame, order: Sequence[str | Column], blocks: int | None = None) -> DataFrame:
@@ -99,7 +100,9 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
     names = list(keyings)
     offsets = [f"_off{i}" for i in range(len(names))]
     out_type = "bigint" if how == "sum" else df.schema[value].dataType
-    blocked = ordered_blocks(df, order, n)
+    # Rows equal in ``order`` are taken in one fixed order by every keying, so
+    # each copy of a row gets all its results from the same position.
+    blocked = ordered_blocks(df.withColumn(TIE, F.monotonically_increasing_id()), order, n)
 
     parts = []
     for i, name in enumerate(names):
@@ -116,12 +119,13 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
         marker = off.select(
             BLOCK,
             *[F.col(c) if c in keys else _null_of(df, c) for c in cols],
+            F.lit(None).cast("bigint").alias(TIE),
             F.lit(0).alias(ROW_KIND),
             *[(F.col("_off") if j == i else F.lit(None)).cast(out_type).alias(o)
               for j, o in enumerate(offsets)])
         parts.append(colocate(marker, n))
 
-    merged = colocate(blocked.select(BLOCK, *cols, F.lit(1).alias(ROW_KIND),
+    merged = colocate(blocked.select(BLOCK, *cols, TIE, F.lit(1).alias(ROW_KIND),
                                      *[F.lit(None).cast(out_type).alias(o) for o in offsets]), n)
     for part in parts:
         merged = merged.unionByName(part)
@@ -130,7 +134,7 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
     is_row = F.col(ROW_KIND) == 1
     for i, name in enumerate(names):
         keys = list(keyings[name])
-        w = (Window.partitionBy(BLOCK, *keys).orderBy(ROW_KIND, *order)
+        w = (Window.partitionBy(BLOCK, *keys).orderBy(ROW_KIND, *order, TIE)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         contribution = F.when(is_row, F.col(value).cast(out_type)).otherwise(F.col(offsets[i]))
         out = out.withColumn(name, _AGGREGATES[how](contribution).over(w))

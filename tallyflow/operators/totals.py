@@ -49,3 +49,18 @@ def totals_carry_first(events: DataFrame, key: str = "line_id", carried: str = "
     return (events.groupBy(key)
             .agg(first_in_order(carried, order).alias(f"first_{carried}"),
                  F.sum(F.col(value).cast("bigint")).alias(out)))
+
+
+def concatenation_collisions(events: DataFrame, value: str = "qty") -> DataFrame:
+    """Pairs whose product and line, written one after the other, read the same
+    as another pair's: a key made by plain concatenation would merge them.
+
+    One row per colliding pair: the shared text, the pair and its total.
+    Both steps are aggregations, so hot keys are pre-summed in every task.
+    """
+    pairs = totals_by(events, ["product_id", "line_id"], value)
+    joined = pairs.withColumn("joined_key", F.concat("product_id", "line_id"))
+    shared = (joined.groupBy("joined_key").agg(F.count(F.lit(1)).alias("_pairs"))
+              .where(F.col("_pairs") > 1).select("joined_key"))
+    return (joined.join(shared, "joined_key", "left_semi")
+            .select("joined_key", "product_id", "line_id", "total"))

@@ -78,13 +78,30 @@ RUNNING_BY_PRODUCT_SQL = _running_sql("product_id", "product_id,")
 RUNNING_BY_PAIR_SQL = _running_sql("product_id, line_id", "product_id, line_id,")
 RUNNING_OVERALL_SQL = _running_sql("", "")
 
+# Copies of a replayed event are collapsed and expanded again in a fixed order:
+# copy k gets the totals before the event plus k times its qty, in every column.
 RUNNING_TOTALS_ALL_SQL = """
+WITH d AS (
+  SELECT seq, arrival_ts, product_id, line_id, qty, count(*) AS copies
+  FROM production_events GROUP BY ALL),
+w AS (
+  SELECT *,
+    sum(qty * copies) OVER (PARTITION BY line_id ORDER BY arrival_ts, seq
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line_before,
+    sum(qty * copies) OVER (PARTITION BY product_id ORDER BY arrival_ts, seq
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS product_before,
+    sum(qty * copies) OVER (PARTITION BY product_id, line_id ORDER BY arrival_ts, seq
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pair_before,
+    sum(qty * copies) OVER (ORDER BY arrival_ts, seq
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overall_before
+  FROM d),
+x AS (SELECT w.*, k FROM w, range(1, copies + 1) AS r(k))
 SELECT seq, product_id, line_id, qty,
-  CAST(sum(qty) OVER (PARTITION BY line_id ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS line_total,
-  CAST(sum(qty) OVER (PARTITION BY product_id ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS product_total,
-  CAST(sum(qty) OVER (PARTITION BY product_id, line_id ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS pair_total,
-  CAST(sum(qty) OVER (ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS overall_total
-FROM production_events
+  CAST(CASE WHEN qty IS NULL THEN line_before ELSE coalesce(line_before, 0) + k * qty END AS BIGINT) AS line_total,
+  CAST(CASE WHEN qty IS NULL THEN product_before ELSE coalesce(product_before, 0) + k * qty END AS BIGINT) AS product_total,
+  CAST(CASE WHEN qty IS NULL THEN pair_before ELSE coalesce(pair_before, 0) + k * qty END AS BIGINT) AS pair_total,
+  CAST(CASE WHEN qty IS NULL THEN overall_before ELSE coalesce(overall_before, 0) + k * qty END AS BIGINT) AS overall_total
+FROM x
 """
 
 
@@ -339,3 +356,16 @@ def sink_report(spark: SparkSession, folder: str) -> DataFrame:
 
 WINDOW_REPORT_SQL = WINDOW_REPORT_LINES_SQL
 SINK_REPORT_SQL = REPORT_LINES_SQL
+
+
+PAIR_KEY_COLLISIONS_SQL = """
+WITH p AS (SELECT product_id, line_id, product_id || line_id AS joined_key, CAST(sum(qty) AS BIGINT) AS total
+           FROM production_events GROUP BY product_id, line_id)
+SELECT joined_key, product_id, line_id, total FROM p
+WHERE joined_key IN (SELECT joined_key FROM p GROUP BY joined_key HAVING count(*) > 1)
+"""
+
+
+def pair_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Product/line pairs that a concatenated key would wrongly merge, with their totals."""
+    return totals.concatenation_collisions(events(spark, folder))

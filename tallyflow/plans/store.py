@@ -171,3 +171,14 @@ def product_totals_to_store(spark: SparkSession, folder: str) -> DataFrame:
     """The store after upserting every product's absolute total (line null)."""
     product_totals = totals.totals_by(events(spark, folder), ["product_id"])
     return keyed.upsert_totals(store(spark, folder), product_totals, None, F.col("product_id"))
+
+
+STORE_DUPLICATE_KEYS_SQL = """
+SELECT line_id, product_id, count(*) AS records, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id
+FROM statistic_data GROUP BY line_id, product_id HAVING count(*) > 1
+"""
+
+
+def store_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Store keys held by more than one record; only the first one is ever updated."""
+    return keyed.duplicate_keys(store(spark, folder))
