@@ -19,15 +19,15 @@ partitioning and the final windows run without another exchange.
 
 Block ids come from ``spark_partition_id()`` after the range exchange, and
 Spark's range sampler may pick other bounds each time the exchange is
-planned anew. So the blocked rows are computed once and checkpointed into the
-shared checkpoint folder; every branch then reads the same blocks, and a lost
-executor recomputes from the checkpoint rather than from the source. (With
-adaptive execution a checkpoint does not keep a known partitioning, so rows
-are hashed by block after it, once, where the windows need it.)
-
-Cost: one range exchange, one checkpoint write and one hash exchange of the
-input, plus small exchanges of per-block partials. No task ever holds more
-than one block.
+planned anew. So the blocked rows are computed once and written as a Parquet
+table into the shared work folder (a lineage cut, like a checkpoint, but
+columnar); every branch then reads the same blocks, and a lost executor
+re-reads the table rather than recomputing from the source. Rows are hashed
+by block after that, once, where the windows need it.
+
+Cost: one range exchange, one columnar write and read, and one hash exchange
+of the input, plus small exchanges of per-block partials. No task ever holds
+more than one block.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.session import default_blocks, ensure_checkpoint_dir
+from tallyflow.session import default_blocks, fresh_path
 
 BLOCK = "_block"
 ROW_KIND = "_row_kind"  # 0 = marker carrying earlier blocks' result, 1 = data row
@@ -64,11 +64,14 @@ def ordered_blocks(df: DataFrame, order: Sequence[str | Column],
                    blocks: int | None = None) -> DataFrame:
     """Blocked rows, computed once: split by ``order`` into contiguous blocks.
 
-    The result is checkpointed (to the session's checkpoint folder) so that
-    all later uses see the same block of every row.
+    The rows are written once as a Parquet table in the session's shared work
+    folder and read back, so all later uses see the same block of every row
+    (and a lost executor re-reads the table instead of recomputing it).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return split_blocks(df, order, blocks).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "blocks")
+    split_blocks(df, order, blocks).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _null_of(df: DataFrame, name: str) -> Column:
@@ -98,47 +101,47 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
     n = blocks or default_blocks(df.sparkSession)
     cols = df.columns
     names = list(keyings)
-    offsets = [f"_off{i}" for i in range(len(names))]
     out_type = "bigint" if how == "sum" else df.schema[value].dataType
     # Rows equal in ``order`` are taken in one fixed order by every keying, so
     # each copy of a row gets all its results from the same position.
-    blocked = ordered_blocks(df.withColumn(TIE, F.monotonically_increasing_id()), order, n)
-
-    parts = []
-    for i, name in enumerate(names):
+    # With one keying the blocks are cut along (key, order): a key's rows are
+    # then contiguous, and only keys crossing a block edge need an offset, so
+    # there are at most as many offsets as blocks.
+    split_on = list(order)
+    if len(names) == 1:
+        split_on = list(keyings[names[0]]) + split_on
+    blocked = ordered_blocks(df.withColumn(TIE, F.monotonically_increasing_id()), split_on, n)
+
+    current = colocate(blocked.select(BLOCK, *cols, TIE, F.lit(1).alias(ROW_KIND)), n)
+    done: list[str] = []
+    agg = _AGGREGATES[how]
+    for name in names:
         keys = list(keyings[name])
-        agg = _AGGREGATES[how]
         per_block = blocked.groupBy(BLOCK, *keys).agg(agg(value).alias("_part"))
         if initial and name in initial:
             carried = initial[name].select(F.lit(-1).alias(BLOCK), *keys,
-                                           F.col("total").cast(df.schema[value].dataType if how != "sum" else "bigint").alias("_part"))
+                                           F.col("total").cast(out_type).alias("_part"))
             per_block = per_block.unionByName(carried)
         earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         off = (per_block.select(BLOCK, *keys, agg("_part").over(earlier).alias("_off"))
                .where(F.col("_off").isNotNull()))
+        # Markers of this keying only: each window sorts its own markers, not all of them.
         marker = off.select(
             BLOCK,
             *[F.col(c) if c in keys else _null_of(df, c) for c in cols],
             F.lit(None).cast("bigint").alias(TIE),
             F.lit(0).alias(ROW_KIND),
-            *[(F.col("_off") if j == i else F.lit(None)).cast(out_type).alias(o)
-              for j, o in enumerate(offsets)])
-        parts.append(colocate(marker, n))
-
-    merged = colocate(blocked.select(BLOCK, *cols, TIE, F.lit(1).alias(ROW_KIND),
-                                     *[F.lit(None).cast(out_type).alias(o) for o in offsets]), n)
-    for part in parts:
-        merged = merged.unionByName(part)
-
-    out = merged
-    is_row = F.col(ROW_KIND) == 1
-    for i, name in enumerate(names):
-        keys = list(keyings[name])
+            *[F.lit(None).cast(out_type).alias(d) for d in done],
+            F.col("_off").cast(out_type).alias("_off"))
+        merged = current.withColumn("_off", F.lit(None).cast(out_type)).unionByName(colocate(marker, n))
         w = (Window.partitionBy(BLOCK, *keys).orderBy(ROW_KIND, *order, TIE)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        contribution = F.when(is_row, F.col(value).cast(out_type)).otherwise(F.col(offsets[i]))
-        out = out.withColumn(name, _AGGREGATES[how](contribution).over(w))
-    return out.where(is_row).select(*cols, *names)
+        is_row = F.col(ROW_KIND) == 1
+        contribution = F.when(is_row, F.col(value).cast(out_type)).otherwise(F.col("_off"))
+        current = (merged.withColumn(name, agg(contribution).over(w))
+                   .where(is_row).drop("_off"))
+        done.append(name)
+    return current.select(*cols, *names)
 
 
 def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], out: str,

@@ -90,3 +90,34 @@ def test_sequential_ids(spark, order_values, blocks):
     assert sorted(r.n for r in got) == list(range(10, 10 + len(order_values)))
     ranked = sorted(got, key=lambda r: r.n)
     assert [r.v for r in ranked] == sorted(order_values)
+
+
+@SETTINGS
+@given(rows_strategy, st.sampled_from([1, 3, 6]), st.sampled_from([("k1",), ("k1", "k2"), ()]))
+def test_prefix_sums_one_keying(spark, rows, blocks, key_cols):
+    data = _with_copies(rows)
+    df = spark.createDataFrame(data, "t int, seq long, k1 string, k2 string, v long")
+    got = prefix_sums(df, {"r": key_cols}, "v", ["t", "seq"], blocks).collect()
+    idx = tuple({"k1": 2, "k2": 3}[k] for k in key_cols)
+    per_seq = defaultdict(list)
+    for r in got:
+        per_seq[r.seq].append(r.r)
+    assert {s: sorted(v, key=str) for s, v in per_seq.items()} == _running(data, idx)
+
+
+@SETTINGS
+@given(rows_strategy, st.sampled_from([1, 4]))
+def test_prefix_min(spark, rows, blocks):
+    data = _with_copies(rows)
+    df = spark.createDataFrame(data, "t int, seq long, k1 string, k2 string, v long")
+    got = prefix_sums(df, {"m": ("k1",)}, "v", ["t", "seq"], blocks, how="min").collect()
+    want = defaultdict(list)
+    best = {}
+    for r in sorted(data, key=lambda r: (r[0], r[1])):
+        if r[4] is not None:
+            best[r[2]] = r[4] if best.get(r[2]) is None else min(best[r[2]], r[4])
+        want[r[1]].append(best.get(r[2]))
+    per_seq = defaultdict(list)
+    for r in got:
+        per_seq[r.seq].append(r.m)
+    assert {s: sorted(v, key=str) for s, v in per_seq.items()} == {s: sorted(v, key=str) for s, v in want.items()}
