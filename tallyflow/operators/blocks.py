@@ -183,7 +183,7 @@ def gap_sessions(df: DataFrame, key: str, time: str, gap: int, out: str,
     w_key = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(BLOCK, key).orderBy(ROW_KIND, time)
 
-    # Round 1: each row's previous time, across blocks, gives its start flag.
+    # Pass 1: each row's previous time, across blocks, gives its start flag.
     last = blocked.groupBy(BLOCK, key).agg(F.max(time).alias("_last"))
     prev_last = (last.select(BLOCK, key, F.max("_last").over(w_key).alias(time))
                  .where(F.col(time).isNotNull()))
@@ -197,7 +197,7 @@ def gap_sessions(df: DataFrame, key: str, time: str, gap: int, out: str,
         "_start", F.when(prev.isNull() | (F.col(time) - prev > F.lit(gap)), F.col(time)))
     rows = flagged.where(F.col(ROW_KIND) == 1)
 
-    # Round 2: the session start is the latest flagged time so far, across blocks.
+    # Pass 2: the session start is the latest flagged time so far, across blocks.
     starts = rows.groupBy(BLOCK, key).agg(F.max("_start").alias("_fm"))
     carry = (starts.select(BLOCK, key, F.max("_fm").over(w_key).alias("_start"))
              .where(F.col("_start").isNotNull()))

@@ -17,7 +17,7 @@ def ts(ms):
 
 
 # (seq, ts ms, product, line, qty) and the expected running totals by line, product, pair, overall.
-F1 = [
+EVENT_ROWS = [
     (1, 1000, "P1", "L1", 3, 3, 3, 3, 3),
     (2, 2000, "P2", "L1", 5, 8, 5, 5, 8),
     (3, 3000, "P1", "L2", 2, 2, 5, 2, 10),
@@ -36,14 +36,14 @@ def events(spark, rows):
 
 @pytest.mark.parametrize("blocks", [1, 3, 8])
 def test_running_totals(spark, blocks):
-    got = running.running_totals(events(spark, F1), running.PLANT_KEYINGS, blocks=blocks)
+    got = running.running_totals(events(spark, EVENT_ROWS), running.PLANT_KEYINGS, blocks=blocks)
     rows = {r.seq: (r.line_total, r.product_total, r.pair_total, r.overall_total) for r in got.collect()}
-    assert rows == {r[0]: tuple(r[5:]) for r in F1}
+    assert rows == {r[0]: tuple(r[5:]) for r in EVENT_ROWS}
 
 
 def test_cube(spark):
     got = {(r.product_id, r.line_id, r.grouping_id): r.total
-           for r in totals.totals_cube(events(spark, F1)).collect()}
+           for r in totals.totals_cube(events(spark, EVENT_ROWS)).collect()}
     assert got[(None, None, 3)] == 38
     assert got[(None, "L1", 2)] == 20 and got[(None, "L2", 2)] == 18
     assert got[("P1", None, 1)] == 9 and got[("P2", None, 1)] == 16 and got[("P3", None, 1)] == 13
@@ -71,13 +71,13 @@ def _window_rows(spark, rows):
 
 def test_tumbling_windows(spark):
     got = {(r.window_start, r.line_id): r.total
-           for r in windows.window_sums(_window_rows(spark, F1), ["line_id"]).collect()}
+           for r in windows.window_sums(_window_rows(spark, EVENT_ROWS), ["line_id"]).collect()}
     assert got == {(0, "L1"): 15, (0, "L2"): 2, (5000, "L1"): 1, (5000, "L2"): 10,
                    (15000, "L1"): 4, (15000, "L2"): 6}
 
 
 def test_keep_last_and_carry_first(spark):
-    rows = _window_rows(spark, F1)
+    rows = _window_rows(spark, EVENT_ROWS)
     last = {(r.window_start, r.line_id): r.total
             for r in windows.window_keep_last(rows, ["line_id"]).collect()}
     assert last[(0, "L1")] == 12
@@ -88,7 +88,7 @@ def test_keep_last_and_carry_first(spark):
 
 
 def test_sessions_four_second_gap(spark):
-    ev = windows.with_event_ms(events(spark, F1))
+    ev = windows.with_event_ms(events(spark, EVENT_ROWS))
     got = {(r.line_id, r.session_start, r.session_end, r.total)
            for r in windows.session_totals(ev, "line_id", 4000, blocks=3).collect()}
     assert got == {("L1", 1000, 9000, 16), ("L1", 16000, 20000, 4),
@@ -96,7 +96,7 @@ def test_sessions_four_second_gap(spark):
 
 
 def test_late_rows(spark):
-    rows = F1 + [(9, 4000, "P1", "L1", 100), (10, 15500, "P1", "L1", 20)]
+    rows = EVENT_ROWS + [(9, 4000, "P1", "L1", 100), (10, 15500, "P1", "L1", 20)]
     data = [(s, ts(t), ts(20000 + s), p, line, q) for (s, t, p, line, q, *_r) in rows]
     ev = windows.with_event_ms(spark.createDataFrame(data, EVENTS))
     marked = {r.seq: (r.watermark, r.is_late) for r in windows.mark_late(ev, 5000, blocks=4).collect()}
@@ -115,7 +115,7 @@ def test_late_rule_with_null_time_and_copies(spark):
 
 
 # Made-up message values for the parse rule; None is a record without a value.
-F3 = [
+MESSAGE_CASES = [
     ('{"productId":"P1","count":12}', "P1", 12, True),
     ('{"productId":7,"count":"12"}', "7", 12, True),
     ('{"productId":"P1"}', "P1", None, True),
@@ -136,10 +136,10 @@ F3 = [
 
 
 def test_message_parse_rule(spark):
-    df = spark.createDataFrame([(v,) for v, *_ in F3], "value string")
+    df = spark.createDataFrame([(v,) for v, *_ in MESSAGE_CASES], "value string")
     f = message_fields(F.col("value"))
     got = [tuple(r) for r in df.select(f["productId"], f["count"], f["is_valid"]).collect()]
-    assert got == [tuple(x[1:]) for x in F3]
+    assert got == [tuple(x[1:]) for x in MESSAGE_CASES]
 
 
 def test_sql_job_rows(spark):
