@@ -49,7 +49,7 @@ def totals_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 TOTALS_CARRY_FIRST_SQL = """
 SELECT line_id,
-       arg_min(product_id, (arrival_ts, seq)) AS first_product_id,
+       arg_min_null(product_id, (arrival_ts, seq)) AS first_product_id,
        CAST(sum(qty) AS BIGINT) AS total
 FROM production_events
 GROUP BY line_id
@@ -234,7 +234,7 @@ def window_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 WINDOW_CARRY_FIRST_SQL = _late_cte().format(size=WINDOW_MS) + """
 SELECT window_start, window_end, line_id,
-       arg_min(product_id, (arrival_ts, seq)) AS first_product_id,
+       arg_min_null(product_id, (arrival_ts, seq)) AS first_product_id,
        CAST(sum(qty) AS BIGINT) AS total
 FROM c WHERE NOT is_late
 GROUP BY window_start, window_end, line_id
