@@ -1,11 +1,14 @@
 """Keyed-store jobs: SQL statements, a sequential replay, and hand-made cases."""
 
+import os
+
 import pytest
 
 from tallyflow.operators import documents, keyed
 from tallyflow.plans import store as S
 from tallyflow.schemas import STORE, STORE_CHANGES, STORE_REQUESTS
 from tests.brute import replay
+from tests.conftest import data_root
 from tests.oracle import assert_same, canonical, duck
 
 SQL_CASES = [
@@ -25,13 +28,22 @@ def test_matches_sql(spark, mid_dir, name, sql):
     assert_same(getattr(S, name)(spark, mid_dir), duck(mid_dir), getattr(S, sql))
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "mid_dir"])
+@pytest.fixture(scope="module")
+def odd_dir():
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir", "odd_dir"])
 def test_requests_match_replay(spark, request, folder):
     path = request.getfixturevalue(folder)
     st, rq = S.store(spark, path), S.requests(spark, path)
     remaining, answers = replay(st.collect(), rq.collect())
     assert canonical(S.keyed_delete(spark, path).collect()) == canonical(remaining)
     assert canonical(S.serve_store_requests(spark, path).collect()) == canonical(answers)
+    assert canonical(keyed.serve(st, rq, hot_rows=10).collect()) == canonical(answers)
 
 
 def _df(spark, rows, schema):
@@ -50,6 +62,9 @@ def test_competing_deletes(spark):
     remaining, answers = replay(st.collect(), rq.collect())
     assert canonical(keyed.delete(st, rq).collect()) == canonical(remaining)
     assert canonical(keyed.serve(st, rq).collect()) == canonical(answers)
+    # The same with every key treated as hot, so keys are split over blocks.
+    assert canonical(keyed.delete(st, rq, hot_rows=1).collect()) == canonical(remaining)
+    assert canonical(keyed.serve(st, rq, hot_rows=1).collect()) == canonical(answers)
 
 
 def test_upsert_cases(spark):
