@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from tallyflow.functions.messages import message_fields, parse_message
 
 
-def decoded(records: DataFrame) -> DataFrame:
-    """Topic records with the value decoded from UTF-8 text (null stays null)."""
-    return records.withColumn("raw_value", F.col("value").cast("string"))
-
-
 def parse_messages(records: DataFrame) -> DataFrame:
     """Every record, dirty ones included: partition, offset, productId, count, is_valid."""
     fields = message_fields(F.col("value").cast("string"))

@@ -49,11 +49,6 @@ def default_blocks(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to ``os`` calls."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any store works."""
     jvm = spark.sparkContext._jvm
@@ -62,5 +57,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["default_blocks", "ensure_checkpoint_dir", "fresh_path", "local_path",
+__all__ = ["default_blocks", "ensure_checkpoint_dir", "fresh_path",
            "path_exists", "work_dir"]
