@@ -46,11 +46,23 @@ def feed_health(classified: DataFrame) -> DataFrame:
                  F.max("offset").alias("last_offset")))
 
 
-def product_totals(valid: DataFrame) -> DataFrame:
-    """Per productId (null is a key): valid message count and 64-bit count total."""
-    return (valid.groupBy("productId")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum(F.col("count").cast("bigint")).alias("total")))
+def valid_totals(classified: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key (null is a key): number of valid messages and their 64-bit count total.
+
+    Dirty records are counted out inside the aggregate rather than filtered
+    first: a filter on the parse result would be pushed under the parse and
+    make Spark parse every value several times.
+    """
+    valid = F.col("is_valid")
+    return (classified.groupBy(*keys)
+            .agg(F.count(F.when(valid, F.lit(1))).alias("messages"),
+                 F.sum(F.when(valid, F.col("count").cast("bigint"))).alias("total"))
+            .where(F.col("messages") > 0))
+
+
+def product_totals(classified: DataFrame) -> DataFrame:
+    """Per productId among valid messages: message count and 64-bit count total."""
+    return valid_totals(classified, ["productId"])
 
 
 def envelope(records: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.timecols import epoch_millis
-from tallyflow.operators import keyed, messages, windows
+from tallyflow.functions.timecols import epoch_millis, window_start
+from tallyflow.operators import keyed, messages
 from tallyflow.plans.store import store
 from tallyflow.session import fresh_path
 from tallyflow.sinks.files import write_table
@@ -109,8 +109,7 @@ FROM parsed WHERE is_valid GROUP BY productId
 
 def message_totals_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the number of valid messages and their total count."""
-    valid = messages.valid_messages(messages.classify(output_records(spark, folder)))
-    return messages.product_totals(valid)
+    return messages.product_totals(messages.classify(output_records(spark, folder)))
 
 
 MESSAGE_TOTALS_TO_STORE_SQL = PARSE_CTE + """,
@@ -140,8 +139,7 @@ FROM fresh
 
 def message_totals_to_store(spark: SparkSession, folder: str) -> DataFrame:
     """The store after upserting each product's message total as a product record."""
-    valid = messages.valid_messages(messages.classify(output_records(spark, folder)))
-    product_totals = messages.product_totals(valid)
+    product_totals = messages.product_totals(messages.classify(output_records(spark, folder)))
     return keyed.upsert_totals(store(spark, folder), product_totals, None, F.col("productId"))
 
 
@@ -155,10 +153,13 @@ FROM w GROUP BY 1, 2, productId
 
 def window_ingestion_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, 5-second windows of the time each message entered the system."""
-    classified = messages.classify(output_records(spark, folder)).where(F.col("is_valid"))
-    stamped = classified.withColumn("ingest_ms", epoch_millis("timestamp"))
-    return windows.tumbling_totals(stamped, ["productId"], WINDOW_MS, time="ingest_ms",
-                                   value="count", drop_late=False)
+    classified = messages.classify(output_records(spark, folder))
+    ingest_ms = epoch_millis("timestamp")
+    start = window_start(ingest_ms, WINDOW_MS)
+    stamped = classified.select("*", start.alias("window_start"),
+                                (start + F.lit(WINDOW_MS)).alias("window_end"))
+    sums = messages.valid_totals(stamped, ["window_start", "window_end", "productId"])
+    return sums.select("window_start", "window_end", "productId", "total")
 
 
 SOURCE_TOPIC_SQL = """
