@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 
 def message_fields(value: Column) -> dict[str, Column]:
     """Columns ``productId``, ``count`` and ``is_valid`` parsed from a string value."""
-    doc = F.call_function("try_parse_json", value)
+    return message_fields_from_doc(F.call_function("try_parse_json", value))
+
+
+def message_fields_from_doc(doc: Column) -> dict[str, Column]:
+    """The same fields from an already parsed value (VARIANT, null when unparsable)."""
     doc_type = F.call_function("schema_of_variant", doc)
     is_object = doc.isNotNull() & doc_type.startswith("OBJECT")
 
