@@ -45,13 +45,16 @@ TIE = "_tie"
 
 
 def split_blocks(df: DataFrame, order: Sequence[str | Column], blocks: int | None = None) -> DataFrame:
-    """Cut ``df`` into ``blocks`` contiguous ranges of ``order``; adds the block id.
+    """Cut ``df`` into contiguous ranges of ``order``; adds the block id.
 
     Rows equal in every order column always land in the same block. Block ids
-    increase with the order.
+    increase with the order. Without ``blocks`` the ranges are sized by
+    adaptive execution, which merges neighbouring ranges up to its target
+    partition size (merged neighbours are still contiguous), so small input
+    makes few blocks and large input many.
     """
-    n = blocks or default_blocks(df.sparkSession)
-    return df.repartitionByRange(n, *order).withColumn(BLOCK, F.spark_partition_id())
+    ranged = df.repartitionByRange(blocks, *order) if blocks else df.repartitionByRange(*order)
+    return ranged.withColumn(BLOCK, F.spark_partition_id())
 
 
 def colocate(df: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -110,7 +113,7 @@ def prefix_sums(df: DataFrame, keyings: Mapping[str, Sequence[str]], value: str,
     split_on = list(order)
     if len(names) == 1:
         split_on = list(keyings[names[0]]) + split_on
-    blocked = ordered_blocks(df.withColumn(TIE, F.monotonically_increasing_id()), split_on, n)
+    blocked = ordered_blocks(df.withColumn(TIE, F.monotonically_increasing_id()), split_on, blocks)
 
     current = colocate(blocked.select(BLOCK, *cols, TIE, F.lit(1).alias(ROW_KIND)), n)
     done: list[str] = []
@@ -154,7 +157,7 @@ def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], out: str,
     """
     n = blocks or default_blocks(df.sparkSession)
     cols = df.columns
-    blocked = ordered_blocks(df, order, n)
+    blocked = ordered_blocks(df, order, blocks)
     block_max = blocked.groupBy(BLOCK).agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select(BLOCK, F.max("_bmax").over(earlier).alias("_carry"))
@@ -179,7 +182,7 @@ def gap_sessions(df: DataFrame, key: str, time: str, gap: int, out: str,
     """
     n = blocks or default_blocks(df.sparkSession)
     cols = df.columns
-    blocked = ordered_blocks(df, [key, time], n)
+    blocked = ordered_blocks(df, [key, time], blocks)
     w_key = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(BLOCK, key).orderBy(ROW_KIND, time)
 
@@ -220,7 +223,7 @@ def sequential_ids(df: DataFrame, order: Sequence[str], out: str, start: Column
     """
     n = blocks or default_blocks(df.sparkSession)
     cols = df.columns
-    blocked = ordered_blocks(df, order, n)
+    blocked = ordered_blocks(df, order, blocks)
     counts = blocked.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select(BLOCK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
