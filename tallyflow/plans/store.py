@@ -98,6 +98,47 @@ def keyed_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.lookup(store(spark, folder), requests(spark, folder))
 
 
+# Deletes replayed one at a time in request order: each step removes the
+# lowest-doc_id record still present whose field matches the request's value.
+_DELETE_STEPS_CTE = """
+WITH RECURSIVE dels AS (
+  SELECT row_number() OVER (ORDER BY request_id) AS i, request_id, field, value
+  FROM store_requests WHERE action = 'delete'),
+steps(i, removed, removed_by) AS (
+  SELECT 0, CAST([] AS BIGINT[]), CAST([] AS BIGINT[])
+  UNION ALL
+  SELECT s.i + 1,
+         CASE WHEN m.doc_id IS NULL THEN s.removed ELSE list_append(s.removed, m.doc_id) END,
+         CASE WHEN m.doc_id IS NULL THEN s.removed_by ELSE list_append(s.removed_by, d.request_id) END
+  FROM steps s
+  JOIN dels d ON d.i = s.i + 1
+  LEFT JOIN LATERAL (
+    SELECT min(r.doc_id) AS doc_id FROM statistic_data r
+    WHERE (CASE d.field WHEN 'lineId' THEN r.line_id ELSE r.product_id END) IS NOT DISTINCT FROM d.value
+      AND NOT list_contains(s.removed, r.doc_id)) m ON true),
+final AS (SELECT removed, removed_by FROM steps ORDER BY i DESC LIMIT 1)
+"""
+
+KEYED_DELETE_SQL = _DELETE_STEPS_CTE + """
+SELECT doc_id, line_id, product_id, total FROM statistic_data
+WHERE NOT list_contains((SELECT removed FROM final), doc_id)
+"""
+
+SERVE_STORE_REQUESTS_SQL = _DELETE_STEPS_CTE + """,
+gone AS (SELECT unnest(removed) AS doc_id, unnest(removed_by) AS removed_by FROM final),
+answers AS (
+  SELECT f.request_id, m.doc_id
+  FROM store_requests f,
+  LATERAL (
+    SELECT min(r.doc_id) AS doc_id FROM statistic_data r LEFT JOIN gone g ON g.doc_id = r.doc_id
+    WHERE (CASE f.field WHEN 'lineId' THEN r.line_id ELSE r.product_id END) IS NOT DISTINCT FROM f.value
+      AND (g.removed_by IS NULL OR g.removed_by > f.request_id)) m
+  WHERE f.action = 'find' AND m.doc_id IS NOT NULL)
+SELECT a.request_id, s.doc_id, s.line_id, s.product_id, s.total
+FROM answers a JOIN statistic_data s ON s.doc_id = a.doc_id
+"""
+
+
 def keyed_delete(spark: SparkSession, folder: str) -> DataFrame:
     """The store after delete requests, each removing one matching record."""
     return keyed.delete(store(spark, folder), requests(spark, folder))

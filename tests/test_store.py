@@ -20,6 +20,8 @@ SQL_CASES = [
     ("documents_to_rows", "DOCUMENTS_TO_ROWS_SQL"),
     ("line_totals_to_store", "SINK_LINE_TOTALS_SQL"),
     ("product_totals_to_store", "SINK_PRODUCT_TOTALS_SQL"),
+    ("keyed_delete", "KEYED_DELETE_SQL"),
+    ("serve_store_requests", "SERVE_STORE_REQUESTS_SQL"),
 ]
 
 
