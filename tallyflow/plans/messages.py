@@ -50,7 +50,7 @@ t AS (
     is_obj AND (c_empty OR (cn IS NOT NULL AND cn BETWEEN -2147483648 AND 2147483647)) AS is_valid
   FROM s),
 parsed AS (
-  SELECT partition, "offset", "timestamp", v AS raw_value, is_valid,
+  SELECT partition, "offset", topic, "timestamp", v AS raw_value, is_valid,
     CASE WHEN is_valid THEN
       CASE WHEN pj IS NULL OR pt = 'NULL' THEN NULL
            WHEN pt = 'VARCHAR' THEN json_extract_string(pj, '$')
@@ -173,6 +173,13 @@ def source_topic(spark: SparkSession, folder: str) -> DataFrame:
     return topic_values(output_records(spark, folder))
 
 
+SOURCE_TOPIC_ENVELOPE_SQL = PARSE_CTE + """
+SELECT CASE WHEN is_valid THEN {'productId': productId, 'count': count} END AS value,
+       {'offset': "offset", 'topic': topic, 'partition': partition} AS metadata
+FROM parsed
+"""
+
+
 def source_topic_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each record as (parsed value or null, metadata: offset, topic, partition)."""
     return messages.envelope(output_records(spark, folder))
