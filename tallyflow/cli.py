@@ -22,6 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyflow.plans import catalog, events, messages, store, streams
+from tallyflow.session import remove_work_folders
 
 BATCH_JOBS = {
     "totals_cube": events.totals_cube,
@@ -64,6 +65,7 @@ def run_batch(args) -> None:
     spark = _session(args.job)
     df = BATCH_JOBS[args.job](spark, args.tables)
     df.write.mode("overwrite").format(args.format).save(args.out)
+    remove_work_folders(spark)
 
 
 def run_stream(args) -> None:

@@ -39,9 +39,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Folders handed out by ``fresh_path`` in this process, so they can be removed later.
+_CREATED: list[str] = []
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.append(path)
+    return path
+
+
+def work_mark() -> int:
+    """A mark for ``remove_work_folders``: folders handed out after it can be removed."""
+    return len(_CREATED)
+
+
+def remove_work_folders(spark: SparkSession, since: int = 0) -> int:
+    """Delete the folders this process created with ``fresh_path`` after the
+    mark ``since`` (all of them by default); nothing else.
+
+    Call it once no DataFrame reading them is needed any more (for example
+    after a job's result or a micro-batch's state has been written). Returns
+    how many were removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while len(_CREATED) > since:
+        hpath = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath) and fs.delete(hpath, True):
+            removed += 1
+    return removed
 
 
 def default_blocks(spark: SparkSession) -> int:
@@ -58,4 +88,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["default_blocks", "ensure_checkpoint_dir", "fresh_path",
-           "path_exists", "work_dir"]
+           "path_exists", "remove_work_folders", "work_dir", "work_mark"]

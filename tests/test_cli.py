@@ -4,16 +4,27 @@ import os
 
 from tallyflow.cli import main
 from tallyflow.plans import events as E
+from tallyflow.session import fresh_path, path_exists, remove_work_folders
 from tests.oracle import canonical
 from tests.streams_input import arrival_files
 
 
 def test_batch_job_writes_result(spark, small_dir, scratch):
     out = os.path.join(scratch, "totals")
+    main(["run", "running_totals_all", "--tables", small_dir, "--out", out])
+    assert spark.read.parquet(out).count() == E.events(spark, small_dir).count()
     main(["run", "totals_cube", "--tables", small_dir, "--out", out])
     assert canonical(spark.read.parquet(out).collect()) == canonical(E.totals_cube(spark, small_dir).collect())
 
 
+def test_work_folders_removed(spark):
+    made = fresh_path(spark, "removal-check")
+    spark.range(3).write.parquet(made)
+    assert path_exists(spark, made)
+    assert remove_work_folders(spark) >= 1
+    assert not path_exists(spark, made)
+
+
 def test_stream_window_job_until_done(spark, small_dir, scratch):
     tables = os.path.join(scratch, "tables")
     arrival_files(small_dir, tables, pieces=3)
