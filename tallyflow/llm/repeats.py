@@ -21,7 +21,7 @@ from tallyflow.llm.tables import ranges, stored, utf8
 
 LENGTH = 400              # bytes of a repeated string
 GRAM = 64                 # bytes of the n-gram that deals places to shards
-SHARD_BYTES = 8 << 20     # text sorted by one suffix array
+SHARD_BYTES = 1_500_000   # text sorted by one suffix array: ranks and places of that many fit one number
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -59,40 +59,62 @@ def runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return least[starts], starts, counts, np.isin(least[starts], chosen[times > 1])
 
 
-def equal_strings(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
-    """Rank of the string of ``length`` bytes at each place of the joined texts, equal for equal strings.
+def order_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Positions in the order of their keys, which have at most ``bits`` bits.
 
-    Larsson-Sadakane refinement: places are sorted by their first eight bytes,
+    Sorting numbers is several times faster than sorting positions by number,
+    so key and position share one number where they fit.
+    """
+    own = max(len(keys), 1).bit_length()
+    if bits + own > 63:
+        return np.argsort(keys)
+    both = keys << own | np.arange(len(keys))
+    both.sort()
+    return both & (1 << own) - 1
+
+
+def equal_strings(texts: list[bytes], counts: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Rank of the string of ``length`` bytes at the first ``counts`` places of each text, equal for equal strings.
+
+    The result has one rank per byte of the joined texts; the others are not final.
+
+    Larsson-Sadakane refinement: places are sorted by their first five bytes,
     then each group of equal rank is split by the rank of the place behind what
     is already compared, which doubles that length. Only groups that are still
     tied are sorted again. It stops once ``length`` bytes are compared, so what is
     tied then has a common prefix of at least that length.
     """
-    data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-    total = len(data) - 8
-    head = np.zeros(total, np.uint64)
-    for k in range(8):
-        head = head << np.uint64(8) | data[k:k + total]
-    order = np.argsort(head, kind="stable")
+    data = np.frombuffer(b"".join(texts) + bytes(5), np.uint8)
+    total = len(data) - 5
+    head = np.zeros(total, np.int64)
+    for k in range(5):
+        head = head << 8 | data[k:k + total]
+    order = order_of(head, 40)
     head = head[order]
     fresh = np.flatnonzero(np.concatenate(([True], head[1:] != head[:-1]))[:total])
     rank = np.full(total + length, -1)
     rank[order] = np.repeat(fresh, np.diff(fresh, append=total))
-    tied, done = order, 8
+    tied, done = order, 5
+    # How many bytes from each place on the wanted strings hold, at most.
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    room = np.repeat(counts + length, sizes) - ranges(sizes)
     while done < length:
         step = min(done, length - done)
+        tied = tied[room[tied] > done + step]
         group = rank[tied]
         firsts = np.flatnonzero(np.diff(group, prepend=-1))
         sizes = np.diff(firsts, append=len(group))
         tied = tied[np.repeat(sizes > 1, sizes)]
         if not len(tied):
             break
-        group, keys = rank[tied], rank[tied + step]
-        again = np.lexsort((keys, group))
+        group = np.repeat(group[firsts[sizes > 1]], sizes[sizes > 1])
+        # Both ranks fit one number, so one sort orders the groups and splits them.
+        keys = group * (total + 1) + rank[tied + step] + 1
+        again = order_of(keys, (total * (total + 2)).bit_length())
         tied, keys = tied[again], keys[again]
-        slots = group + np.arange(len(group)) - np.searchsorted(group, group)
-        first = np.concatenate(([True], (group[1:] != group[:-1]) | (keys[1:] != keys[:-1])))
-        rank[tied] = slots[first][np.cumsum(first) - 1]
+        slots = group + ranges(sizes[sizes > 1])
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        rank[tied] = np.repeat(slots[first], np.diff(first, append=len(keys)))
         done += step
     return rank[:total]
 
@@ -103,7 +125,7 @@ def repeated_places(texts: list[bytes], counts: np.ndarray, often: np.ndarray,
 
     A text marked in ``often`` stands for several equal ones.
     """
-    rank = equal_strings(texts, length)
+    rank = equal_strings(texts, counts, length)
     starts = np.cumsum([0, *map(len, texts)])[:-1]
     places = np.repeat(starts, counts) + ranges(counts)
     times = np.bincount(rank[places], minlength=1)
