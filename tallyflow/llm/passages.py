@@ -161,13 +161,16 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
+            reach = WINDOW - 1        # a match goes no further beyond its outer seeds without another seed
             ids, offsets, flat = batch["doc_id"].to_pylist(), batch["links"].offsets.to_numpy(), batch["links"].values
             at, there, at_there = (flat.field(k).to_numpy() for k in range(3))
             for doc_id, a, b in zip(ids, offsets[:-1], offsets[1:]):
                 order = np.argsort(at[a:b], kind="stable") + a
-                # A seed without another one near it can't be part of a passage.
-                steps = np.diff(at[order]) <= SEED + 2 * WINDOW
-                order = order[np.append(steps, False) | np.append(False, steps)]
+                # Seeds whose neighbourhood is shorter than a passage can't be part of one.
+                around = covered(np.stack((at[order] - reach, at[order] + SEED + reach), 1))
+                around = around[around[:, 1] - around[:, 0] >= words]
+                inside = np.searchsorted(around[:, 0], at[order] - reach, "right") - 1
+                order = order[(inside >= 0) & (at[order] < np.append(around[:, 1], -1)[inside])]
                 for other in np.unique(there[order]).tolist():
                     own = order[there[order] == other]
                     out += [(doc_id, x, y, other, u, v) for x, y, u, v in chains(at[own], at_there[own])]
