@@ -86,7 +86,7 @@ def run_stream(args) -> None:
         query = TopicIngestJob(spark, args.state).start(records, checkpoint, trigger)
         query.awaitTermination()
         return
-    source = stream_table(spark, args.tables, "production_events", EVENTS, max_files_per_trigger=1)
+    source = stream_table(spark, args.tables, "production_events", EVENTS, args.files_per_batch)
     if args.job == "window_job":
         job = EventTimeWindowJob(spark, args.state, ["line_id"], streams.WINDOW_MS)
         job.start(source, checkpoint, trigger).awaitTermination()
@@ -113,6 +113,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--brokers", help="Kafka bootstrap servers for the ingest job")
     stream.add_argument("--group", default="tallyflow-ingest", help="consumer group")
     stream.add_argument("--state", required=True, help="shared folder for checkpoint and state")
+    stream.add_argument("--files-per-batch", type=int,
+                        help="most files a micro-batch reads, for tables whose files follow arrival order")
     stream.add_argument("--until-done", action="store_true", help="stop once the input is read")
     args = parser.parse_args(argv)
     if args.command == "run":

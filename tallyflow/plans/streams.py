@@ -29,8 +29,8 @@ UNTIL_DONE = {"availableNow": True}
 WINDOW_MS = 5_000
 
 
-def event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "production_events", EVENTS, max_files_per_trigger=1)
+def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, folder, "production_events", EVENTS, max_files_per_trigger)
 
 
 def _run(query) -> None:
@@ -151,13 +151,13 @@ def keyed_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Store changes applied as they arrive; ends equal to the batch upsert."""
     root = fresh_path(spark, "keyed-upsert-stream")
     job = StoreUpsertJob(spark, root, store(spark, folder))
-    changes = stream_table(spark, folder, "statistic_changes", STORE_CHANGES, max_files_per_trigger=1)
+    changes = stream_table(spark, folder, "statistic_changes", STORE_CHANGES)
     _run(job.start(changes, f"{root}/_checkpoint", UNTIL_DONE))
     return job.store().select(*STORE.fieldNames())
 
 
 def output_stream(spark: SparkSession, folder: str) -> DataFrame:
-    records = stream_table(spark, folder, "output_messages", TOPIC_RECORD, max_files_per_trigger=1)
+    records = stream_table(spark, folder, "output_messages", TOPIC_RECORD)
     return records.where(F.col("topic") == "plant.output")
 
 
@@ -173,7 +173,7 @@ def sql_to_database_job(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL job on the catalog stream, appended into a new database table."""
     root = fresh_path(spark, "sql-to-database-job")
     url = EMBEDDED_DB.format(name=f"tallyflow_{uuid.uuid4().hex[:12]}")
-    records = stream_table(spark, folder, "catalog_messages", TOPIC_RECORD, max_files_per_trigger=1)
+    records = stream_table(spark, folder, "catalog_messages", TOPIC_RECORD)
     records = records.where(F.col("topic") == "plant.catalog")
     job = CatalogToDatabaseJob(spark, url, "OUTPUTS", properties=EMBEDDED_DRIVER)
     _run(job.start(records, f"{root}/_checkpoint", UNTIL_DONE))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -39,35 +42,50 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-# Folders handed out by ``fresh_path`` in this process, so they can be removed later.
+# Folders handed out by ``fresh_path`` outside any scope, so they can be removed later.
 _CREATED: list[str] = []
+# Where ``fresh_path`` notes its folders: the innermost ``work_scope`` of this thread, or the list above.
+_SCOPE: ContextVar[list[str]] = ContextVar("work_scope", default=_CREATED)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
     path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    _CREATED.append(path)
+    _SCOPE.get().append(path)
     return path
 
 
-def work_mark() -> int:
-    """A mark for ``remove_work_folders``: folders handed out after it can be removed."""
-    return len(_CREATED)
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, and no others.
+
+    For work whose results are written before the block ends, such as one
+    micro-batch of a stream. Folders of other jobs in the process stay.
+    """
+    own: list[str] = []
+    token = _SCOPE.set(own)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        _remove(spark, own)
 
 
-def remove_work_folders(spark: SparkSession, since: int = 0) -> int:
-    """Delete the folders this process created with ``fresh_path`` after the
-    mark ``since`` (all of them by default); nothing else.
+def remove_work_folders(spark: SparkSession) -> int:
+    """Delete the folders this process created with ``fresh_path`` outside any scope.
 
-    Call it once no DataFrame reading them is needed any more (for example
-    after a job's result or a micro-batch's state has been written). Returns
-    how many were removed.
+    Call it once no DataFrame reading them is needed any more. Returns how many
+    were removed.
     """
+    return _remove(spark, _CREATED)
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while len(_CREATED) > since:
-        hpath = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+    while paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(paths.pop())
         fs = hpath.getFileSystem(conf)
         if fs.exists(hpath) and fs.delete(hpath, True):
             removed += 1
@@ -87,5 +105,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["default_blocks", "ensure_checkpoint_dir", "fresh_path",
-           "path_exists", "remove_work_folders", "work_dir", "work_mark"]
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through Hadoop's file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+__all__ = ["default_blocks", "ensure_checkpoint_dir", "fresh_path", "is_folder",
+           "path_exists", "remove_work_folders", "work_dir", "work_scope"]

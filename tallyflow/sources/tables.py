@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyflow.session import path_exists
+from tallyflow.session import is_folder, path_exists
 from tallyflow.sources.events import check_schema
 
 
@@ -27,18 +27,19 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files as a stream.
 
-    A folder may hold several tables, so the stream picks its files by name:
-    ``<name>.parquet`` in ``folder``, or every Parquet file in ``folder/<name>``
-    when the table is a folder of its own (one file per arriving batch).
+    The table is the file ``<name>.parquet`` in ``folder``, or a folder of files
+    named ``<name>.parquet`` or ``<name>``. A missing table is an error. All files
+    present are one micro-batch unless ``max_files_per_trigger`` is given; give it
+    only where files follow each other in arrival order.
     """
-    own = f"{folder.rstrip('/')}/{name}"
-    if path_exists(spark, own) and not path_exists(spark, own + ".parquet"):
-        check_schema(spark, own, schema)
-    else:
-        check_schema(spark, table_path(folder, name), schema)
+    path = table_path(folder, name)
+    whole = next((p for p in (path, f"{folder.rstrip('/')}/{name}") if is_folder(spark, p)), None)
+    if whole is None and not path_exists(spark, path):
+        raise FileNotFoundError(f"no table {name} in {folder}")
+    check_schema(spark, whole or path, schema)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path_exists(spark, own) and not path_exists(spark, own + ".parquet"):
-        return reader.parquet(own)
+    if whole:
+        return reader.parquet(whole)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

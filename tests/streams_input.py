@@ -24,7 +24,8 @@ def arrival_files(src_dir: str, dst_dir: str, pieces: int, first: int | None = N
     for name in os.listdir(src_dir):
         table = name[:-len(".parquet")]
         if table not in STREAMED:
-            shutil.copy(os.path.join(src_dir, name), os.path.join(dst_dir, name))
+            if not os.path.exists(os.path.join(dst_dir, name)):
+                shutil.copyfile(os.path.join(src_dir, name), os.path.join(dst_dir, name))
             continue
         data = pq.read_table(os.path.join(src_dir, name))
         order = pc.sort_indices(data, sort_keys=[(c, "ascending") for c in STREAMED[table]])

@@ -10,7 +10,7 @@ from tallyflow.plans import messages as M
 from tallyflow.plans import store as ST
 from tallyflow.plans import streams as S
 from tallyflow.schemas import STORE
-from tallyflow.session import fresh_path
+from tallyflow.session import fresh_path, path_exists, work_scope
 from tallyflow.streaming.totals import RunningTotalsJob
 from tallyflow.streaming.windows import EventTimeWindowJob
 from tests.oracle import assert_same, canonical, duck
@@ -82,7 +82,7 @@ def test_window_job_survives_restarts(spark, small_dir, tmp_path):
     checkpoint = f"{root}/_checkpoint"
     for first in (2, 3, 5):
         arrival_files(small_dir, folder, pieces=5, first=first)
-        stream = S.event_stream(spark, folder)
+        stream = S.event_stream(spark, folder, 1)
         job = EventTimeWindowJob(spark, root, ["line_id"], 5_000)
         S._run(job.start(stream, checkpoint, {"availableNow": True}))
     job.close_all(stream)
@@ -97,10 +97,43 @@ def test_totals_job_survives_restarts_and_replays(spark, small_dir, tmp_path):
     for first in (1, 4, 5):
         arrival_files(small_dir, folder, pieces=5, first=first)
         job = RunningTotalsJob(spark, root, initial)
-        S._run(job.start(S.event_stream(spark, folder), checkpoint, {"availableNow": True}))
+        S._run(job.start(S.event_stream(spark, folder, 1), checkpoint, {"availableNow": True}))
     once = canonical(job.store().collect())
     # Replaying the last batch again (as after a failure) changes nothing.
     last = max(job.tables.batch_ids("store"))
     batch = spark.read.parquet(os.path.join(folder, "production_events", "part-0004.parquet"))
     job.process(batch, last)
     assert canonical(job.store().select(*STORE.fieldNames()).collect()) == once
+
+
+def test_stream_reads_tables_stored_as_folders(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "parts")
+    spark.read.parquet(f"{small_dir}/production_events.parquet").repartition(3).write.parquet(
+        f"{folder}/production_events.parquet")
+    want = canonical(S.event_time_window_job(spark, small_dir).collect())
+    assert want and canonical(S.event_time_window_job(spark, folder).collect()) == want
+
+
+def test_missing_stream_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        S.event_stream(spark, str(tmp_path))
+
+
+def test_window_reported_at_the_end_and_again_after_a_restart_counts_once(spark, small_dir, tmp_path):
+    folder, root = str(tmp_path / "src"), fresh_path(spark, "flush-restart")
+    for first in (2, 5):
+        arrival_files(small_dir, folder, pieces=5, first=first)
+        stream = S.event_stream(spark, folder, 1)
+        job = EventTimeWindowJob(spark, root, ["line_id"], 5_000)
+        S._run(job.start(stream, f"{root}/_checkpoint", {"availableNow": True}))
+        job.close_all(stream)
+    assert_same(job.emitted(stream), duck(small_dir), E.WINDOW_EVENT_TIME_SQL)
+
+
+def test_scope_removes_only_its_own_folders(spark):
+    outside = fresh_path(spark, "outside")
+    spark.range(3).write.parquet(outside)
+    with work_scope(spark):
+        inside = fresh_path(spark, "inside")
+        spark.range(3).write.parquet(inside)
+    assert path_exists(spark, outside) and not path_exists(spark, inside)
