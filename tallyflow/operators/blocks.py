@@ -208,7 +208,8 @@ def gap_sessions(df: DataFrame, key: str, time: str, gap: int, out: str,
         BLOCK, *[F.col(c) if c == key else _null_of(df, c) for c in cols],
         F.lit(0).alias(ROW_KIND), "_start")
     merged2 = rows.unionByName(colocate(markers2, n))
-    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows of equal time share a frame: any one of them may carry the start.
+    running = in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     result = merged2.withColumn(out, F.max("_start").over(running))
     return result.where(F.col(ROW_KIND) == 1).select(*cols, out)
 
