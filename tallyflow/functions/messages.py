@@ -22,11 +22,26 @@ from pyspark.sql import functions as F
 
 def message_fields(value: Column) -> dict[str, Column]:
     """Columns ``productId``, ``count`` and ``is_valid`` parsed from a string value."""
-    return message_fields_from_doc(F.call_function("try_parse_json", value))
+    return message_fields_from_doc(strict_json(value), value)
 
 
-def message_fields_from_doc(doc: Column) -> dict[str, Column]:
-    """The same fields from an already parsed value (VARIANT, null when unparsable)."""
+END = "end of value"
+
+
+def strict_json(value: Column) -> Column:
+    """The parsed JSON value (VARIANT), null unless the text is one JSON value and nothing else.
+
+    Spark's parser stops after the first value. Inside an array whose last
+    element is a mark, text behind the value breaks the array or moves the mark.
+    """
+    array = F.call_function("try_parse_json", F.concat(F.lit("["), value, F.lit(f', "{END}"]')))
+    mark = F.call_function("try_variant_get", array, F.lit("$[1]"), F.lit("string"))
+    more = F.call_function("variant_get", array, F.lit("$[2]"))
+    return F.when((mark == END) & more.isNull(), F.call_function("variant_get", array, F.lit("$[0]")))
+
+
+def message_fields_from_doc(doc: Column, value: Column) -> dict[str, Column]:
+    """The same fields from an already parsed ``value`` (VARIANT, null when unparsable)."""
     doc_type = F.call_function("schema_of_variant", doc)
     is_object = doc.isNotNull() & doc_type.startswith("OBJECT")
 
@@ -38,6 +53,10 @@ def message_fields_from_doc(doc: Column) -> dict[str, Column]:
     count_num = F.call_function("try_variant_get", count, F.lit("$"), F.lit("decimal(38,10)"))
     # Truncate toward zero, then require the 32-bit range.
     truncated = F.when(count_num >= 0, F.floor(count_num)).otherwise(F.ceil(count_num))
+    # Plain notation is cut at the point as text, so no digit is rounded away first.
+    digits = F.regexp_extract(count_text, r"^\s*([+-]?[0-9]*)(?:\.[0-9]*)?\s*$", 1)
+    truncated = F.when(count_num.isNotNull() & digits.rlike("[0-9]"), digits.try_cast("decimal(38,0)")) \
+        .otherwise(truncated.cast("decimal(38,0)"))
     fits = truncated.between(F.lit(-2147483648), F.lit(2147483647))
     valid = is_object & (count_empty | (truncated.isNotNull() & fits))
 
@@ -46,6 +65,9 @@ def message_fields_from_doc(doc: Column) -> dict[str, Column]:
     product_text = F.when(product.isNull() | (product_type == "VOID"), F.lit(None).cast("string")) \
         .when(product_type == "STRING",
               F.call_function("try_variant_get", product, F.lit("$"), F.lit("string"))) \
+        .when(product_type.rlike("DECIMAL|DOUBLE|FLOAT"), F.coalesce(
+            F.nullif(F.regexp_extract(value, r'"productId"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), F.lit("")),
+            F.to_json(product))) \
         .otherwise(F.to_json(product))
 
     return {
