@@ -180,20 +180,22 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
     chained = stored(links.mapInArrow(chain, "doc_id bigint, a bigint, b bigint, there bigint, c bigint, d bigint"),
                      "chains")
-    needed = (chained.select("doc_id", "a", "b").union(chained.select("there", "c", "d")).distinct())
+    # Every text travels once, with the spans of it that are wanted.
+    wanted = (chained.select("doc_id", "a", "b").union(chained.select("there", "c", "d"))
+              .groupBy("doc_id").agg(F.collect_set(F.struct("a", "b")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, split = None, []
         for batch in batches:
-            out = []
-            for text, a, b in zip(utf8(batch["text"]), batch["a"].to_pylist(), batch["b"].to_pylist()):
-                if text != last:
-                    last, split = text, text.lower().split()
-                out.append(b" ".join(split[max(a - MARGIN, 0):b + MARGIN]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["a"], batch["b"], pa.array(out, pa.binary())],
-                                             names=["doc_id", "a", "b", "words"])
-
-    pieces = stored(docs.join(needed, "doc_id").select("doc_id", "a", "b", "text").mapInArrow(
+            for row, text in enumerate(batch["text"]):
+                split = text.as_py().encode().lower().split()
+                spans = batch["spans"][row].values
+                a, b = spans.field(0), spans.field(1)
+                words = [b" ".join(split[max(x - MARGIN, 0):y + MARGIN]) for x, y in zip(a.to_pylist(), b.to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(batch["doc_id"][row], len(words)), a, b, pa.array(words, pa.binary())],
+                    names=["doc_id", "a", "b", "words"])
+
+    pieces = stored(docs.join(wanted, "doc_id").select("doc_id", "spans", "text").mapInArrow(
         cut, "doc_id bigint, a bigint, b bigint, words binary"), "pieces")
     pairs = (chained.join(pieces, ["doc_id", "a", "b"])
              .join(pieces.select(F.col("doc_id").alias("there"), F.col("a").alias("c"), F.col("b").alias("d"),
