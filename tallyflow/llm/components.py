@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = _digest(edges)
     while seen[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        nearest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        nearest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "nearest")
         large = (both.join(nearest, "u").where("v > u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct())
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))

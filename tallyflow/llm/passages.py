@@ -155,6 +155,8 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     firsts = (sown.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                        F.min(F.struct("doc_id", "at")).alias("first"))
               .where("low < high").select("seed", F.col("first.doc_id").alias("there"), F.col("first.at").alias("at_there")))
+    # Stored, so that the join below deals both sides anew and can split a seed that a third of the documents hold.
+    firsts = stored(firsts, "first-seeds")
     links = (sown.join(firsts, "seed").where("there < doc_id").groupBy("doc_id")
              .agg(F.collect_list(F.struct("at", "there", "at_there")).alias("links")))
 

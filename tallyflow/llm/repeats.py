@@ -175,6 +175,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     dealt = stored(long.select("doc_id", "digest", "text").mapInArrow(deal, kinds), "runs")
     again = (dealt.groupBy("gram").agg(F.count("*").alias("n"), F.max("inner").alias("inner"))
              .where("n > 1 or inner").select("gram"))
+    again = stored(again, "repeated-grams")      # so that the join can split a frequent n-gram
     found = stored(dealt.join(again, "gram").drop("inner"), "repeated-runs")
     pieces = found.groupBy("gram", "piece", "places").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "digest", "start")).alias("at"))
