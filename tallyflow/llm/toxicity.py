@@ -9,6 +9,7 @@ scores like it without having been seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ DIMENSIONS = 8
 GAIN = 30.0                # insults are a few words in hundreds, so the average is scaled up
 TRAINING_DOCUMENTS = 8_000
 ROUNDS = 50
+BLOCK = 256                # documents whose working arrays are in memory at a time while training
 TOXIC = 0.7                # predicted as toxic from this score on
+NOTHING = (np.zeros(0, np.int32), np.zeros(0, np.float32))
 
 
 def ngrams(text: bytes) -> np.ndarray:
@@ -48,34 +51,62 @@ def ngrams(text: bytes) -> np.ndarray:
     return np.concatenate(out or [np.zeros(0, np.uint32)]).astype(np.int64)
 
 
-def train(bags: list[np.ndarray], y: np.ndarray, rounds: int = ROUNDS, seed: int = 7) -> np.ndarray:
-    """Fit embeddings and softmax to bags of n-grams; returns the log-odds each n-gram adds, then the bias.
+def counted(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of a text and the weight of each in its average."""
+    bag = ngrams(text)
+    found, counts = np.unique(bag, return_counts=True)
+    return found.astype(np.int32), (GAIN * counts / max(len(bag), 1)).astype(np.float32)
+
+
+class Block(NamedTuple):
+    """Some training documents, one after the other: n-grams, their weights, where each document starts, its label."""
+
+    found: np.ndarray
+    shares: np.ndarray
+    starts: np.ndarray
+    y: np.ndarray
+
+
+def blocks(bags: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray) -> list[Block]:
+    """Pack documents ``BLOCK`` at a time; those without n-grams teach nothing and are left out."""
+    full = [i for i, (found, _) in enumerate(bags) if len(found)]
+    out = []
+    for at in range(0, len(full), BLOCK):
+        some = full[at:at + BLOCK]
+        lengths = [len(bags[i][0]) for i in some]
+        out.append(Block(np.concatenate([bags[i][0] for i in some]), np.concatenate([bags[i][1] for i in some]),
+                         np.cumsum([0, *lengths[:-1]]), y[some]))
+    return out
+
+
+def train(data: list[Block], rounds: int = ROUNDS, seed: int = 7) -> np.ndarray:
+    """Fit embeddings and softmax to documents; returns the log-odds each n-gram adds, then the bias.
 
     The average of embeddings meets a linear layer, so both gradients follow
     from one number per n-gram: how far its documents are from their labels.
-    Each label weighs the same in total.
+    Each label weighs the same in total. Every round goes over all documents,
+    a block at a time, so that only one block's working arrays are in memory.
     """
-    rows, columns, shares = [], [], []
-    for i, bag in enumerate(bags):
-        found, counts = np.unique(bag, return_counts=True)
-        rows.append(np.full(len(found), i, np.int32))
-        columns.append(found.astype(np.int32))
-        shares.append((GAIN * counts / max(len(bag), 1)).astype(np.float32))
-    rows, columns, shares = map(np.concatenate, (rows, columns, shares))
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    toxic = sum(int(b.y.sum()) for b in data)
+    weight = np.array([0.5 / max(sum(len(b.y) for b in data) - toxic, 1), 0.5 / max(toxic, 1)])
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, layer, bias)]
     for step in range(1, rounds + 1):
         side = table @ (layer[:, 1] - layer[:, 0])
-        logit = np.bincount(rows, shares * side[columns], len(bags)) + bias[1] - bias[0]
-        error = weight * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y)
-        pull = np.bincount(columns, shares * error[rows].astype(np.float32), BUCKETS).astype(np.float32)
+        pull, off = np.zeros(BUCKETS), 0.0
+        for b in data:
+            logit = np.add.reduceat(b.shares * side[b.found], b.starts) + bias[1] - bias[0]
+            error = weight[b.y] * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - b.y)
+            lengths = np.diff(b.starts, append=len(b.found))
+            pull += np.bincount(b.found, b.shares * np.repeat(error, lengths), BUCKETS)
+            off += error.sum()
+        pull = pull.astype(np.float32)
         toward = table.T @ pull
         grads = (np.outer(pull, layer[:, 1] - layer[:, 0]) + 1e-3 * table,
-                 np.stack((-toward, toward), 1), np.array([-error.sum(), error.sum()], np.float32))
+                 np.stack((-toward, toward), 1), np.array([-off, off], np.float32))
         for value, grad, (mean, square) in zip((table, layer, bias), grads, state):
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad * grad - square)
@@ -92,16 +123,23 @@ def score(text: bytes, model: np.ndarray) -> float:
 
 def fit(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> np.ndarray | None:
     """Train on at most ``size`` labelled documents; None without documents of both labels."""
-    def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [ngrams(t).astype(np.int32).tobytes() for t in utf8(batch["text"])]
-            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch["y"]], names=["bag", "y"])
+            bags = [counted(t) for t in utf8(batch["text"])]
+            columns = [pa.array([part.tobytes() for part in parts], pa.binary())
+                       for parts in (list(zip(*bags)) or [(), ()])]
+            yield pa.RecordBatch.from_arrays([*columns, batch["y"]], names=["found", "shares", "y"])
 
-    rows = labelled_sample(docs, labels, "toxic", size).mapInArrow(bag, "bag binary, y int").toArrow()
+    rows = (labelled_sample(docs, labels, "toxic", size)
+            .mapInArrow(count, "found binary, shares binary, y int").toArrow())
     y = rows["y"].to_numpy()
     if len(set(y.tolist())) < 2:
         return None
-    return train([np.frombuffer(b.as_py(), np.int32) for b in rows["bag"]], y)
+    bags = [(np.frombuffer(f.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.float32))
+            if len(f.as_buffer()) else NOTHING for f, s in zip(rows["found"], rows["shares"])]
+    data = blocks(bags, y)
+    del rows, bags  # the blocks hold copies
+    return train(data)
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> DataFrame:
