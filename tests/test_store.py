@@ -1,6 +1,7 @@
 """Keyed-store jobs: SQL statements, a sequential replay, and hand-made cases."""
 
 import os
+import random
 
 import pytest
 
@@ -45,7 +46,6 @@ def test_requests_match_replay(spark, request, folder):
     remaining, answers = replay(st.collect(), rq.collect())
     assert canonical(S.keyed_delete(spark, path).collect()) == canonical(remaining)
     assert canonical(S.serve_store_requests(spark, path).collect()) == canonical(answers)
-    assert canonical(keyed.serve(st, rq, hot_rows=10).collect()) == canonical(answers)
 
 
 def _df(spark, rows, schema):
@@ -64,9 +64,35 @@ def test_competing_deletes(spark):
     remaining, answers = replay(st.collect(), rq.collect())
     assert canonical(keyed.delete(st, rq).collect()) == canonical(remaining)
     assert canonical(keyed.serve(st, rq).collect()) == canonical(answers)
-    # The same with every key treated as hot, so keys are split over blocks.
-    assert canonical(keyed.delete(st, rq, hot_rows=1).collect()) == canonical(remaining)
-    assert canonical(keyed.serve(st, rq, hot_rows=1).collect()) == canonical(answers)
+
+
+def _counted_rounds(monkeypatch):
+    rounds, step = [], keyed._take_turns
+    monkeypatch.setattr(keyed, "_take_turns", lambda *args: rounds.append(1) or step(*args))
+    return rounds
+
+
+def test_one_conflict_moves_all_later_deletes_at_once(spark, monkeypatch):
+    rounds = _counted_rounds(monkeypatch)
+    st = _df(spark, [(i, f"L{i}", None, i) for i in range(1, 81)], STORE)
+    rq = _df(spark, [(1, "delete", "lineId", "L1", None)]
+             + [(i, "delete", "productId", None, None) for i in range(2, 52)], STORE_REQUESTS)
+    remaining, _ = replay(st.collect(), rq.collect())
+    assert canonical(keyed.delete(st, rq).collect()) == canonical(remaining)
+    assert len(rounds) <= 3
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_competing_requests(spark, seed):
+    rng = random.Random(seed)
+    lines, products = [None, "L1", "L2", "L3"], [None, "P1", "P2", "P3", "P4"]
+    st = _df(spark, [(i, rng.choice(lines), rng.choice(products), i) for i in range(1, 301)], STORE)
+    rq = _df(spark, [(i, rng.choice(["delete", "delete", "find"]),
+                      *rng.choice([("lineId", rng.choice(lines)), ("productId", rng.choice(products))]), None)
+                     for i in range(1, 251)], STORE_REQUESTS)
+    remaining, answers = replay(st.collect(), rq.collect())
+    assert canonical(keyed.delete(st, rq).collect()) == canonical(remaining)
+    assert canonical(keyed.serve(st, rq).collect()) == canonical(answers)
 
 
 def test_upsert_cases(spark):
