@@ -34,14 +34,6 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return the folder it uses."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_dir(spark) + "/rdd")
-    return sc.getCheckpointDir()
-
-
 # Folders handed out by ``fresh_path`` outside any scope, so they can be removed later.
 _CREATED: list[str] = []
 # Where ``fresh_path`` notes its folders: the innermost ``work_scope`` of this thread, or the list above.
@@ -112,5 +104,5 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["default_blocks", "ensure_checkpoint_dir", "fresh_path", "is_folder",
+__all__ = ["default_blocks", "fresh_path", "is_folder",
            "path_exists", "remove_work_folders", "work_dir", "work_scope"]

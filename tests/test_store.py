@@ -67,8 +67,8 @@ def test_competing_deletes(spark):
 
 
 def _counted_rounds(monkeypatch):
-    rounds, step = [], keyed._take_turns
-    monkeypatch.setattr(keyed, "_take_turns", lambda *args: rounds.append(1) or step(*args))
+    rounds, step = [], keyed._serve_blocks
+    monkeypatch.setattr(keyed, "_serve_blocks", lambda *args: rounds.append(1) or step(*args))
     return rounds
 
 
@@ -82,6 +82,17 @@ def test_one_conflict_moves_all_later_deletes_at_once(spark, monkeypatch):
     assert len(rounds) <= 3
 
 
+def test_alternating_deletes_over_blocks(spark, monkeypatch):
+    # Every record is wanted by both keys, whose deletes take turns.
+    rounds = _counted_rounds(monkeypatch)
+    st = _df(spark, [(i, "L1", "P1", i) for i in range(1, 201)], STORE)
+    rq = _df(spark, [(i, "delete", *(("lineId", "L1") if i % 2 else ("productId", "P1")), None)
+                     for i in range(1, 151)], STORE_REQUESTS)
+    pairs = keyed.resolve_deletes(st, rq, blocks=4).collect()
+    assert sorted(map(tuple, pairs)) == [(i, i) for i in range(1, 151)]
+    assert len(rounds) <= 4
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_random_competing_requests(spark, seed):
     rng = random.Random(seed)
