@@ -21,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tallyflow.plans import catalog, events, messages, store, streams
+from tallyflow.plans import catalog, daily, events, messages, store, streams
 from tallyflow.session import remove_work_folders
 
 BATCH_JOBS = {
@@ -46,6 +46,10 @@ BATCH_JOBS = {
     "keyed_delete": store.keyed_delete,
     "serve_store_requests": store.serve_store_requests,
     "store_duplicate_keys": store.store_duplicate_keys,
+    "store_history": store.store_history,
+    "store_reconcile_job": store.store_reconcile_job,
+    "daily_output_job": daily.daily_output_job,
+    "catalog_history_job": catalog.catalog_history_job,
     "rows_to_documents": store.rows_to_documents,
     "parse_messages": messages.parse_messages,
     "dirty_messages_by_partition": messages.dirty_messages_by_partition,
@@ -72,9 +76,10 @@ def run_stream(args) -> None:
     from tallyflow.schemas import EVENTS, STORE, TOPIC_RECORD
     from tallyflow.sources.tables import read_table, stream_table
     from tallyflow.sources.topics import read_topic
-    from tallyflow.streaming.ingest import TopicIngestJob
+    from tallyflow.streaming.ingest import CatalogToDatabaseJob, CatalogToFilesJob, EventPublishJob, TopicIngestJob
+    from tallyflow.streaming.state import BatchTables
     from tallyflow.streaming.totals import RunningTotalsJob
-    from tallyflow.streaming.windows import EventTimeWindowJob
+    from tallyflow.streaming.windows import EventTimeWindowJob, native_window_totals, run_changelog
 
     spark = _session(args.job)
     trigger = {"availableNow": True} if args.until_done else {"processingTime": "5 seconds"}
@@ -86,6 +91,16 @@ def run_stream(args) -> None:
         query = TopicIngestJob(spark, args.state).start(records, checkpoint, trigger)
         query.awaitTermination()
         return
+    if args.job == "sql_job":
+        if bool(args.url) == bool(args.out):
+            raise SystemExit("sql_job needs either --url or --out")
+        records = (read_topic(spark, catalog.CATALOG_TOPIC, stream=True, brokers=args.brokers,
+                              group_id=args.group) if args.brokers
+                   else stream_table(spark, args.tables, "catalog_messages", TOPIC_RECORD))
+        job = (CatalogToDatabaseJob(spark, args.url, args.table) if args.url
+               else CatalogToFilesJob(spark, args.out))
+        job.start(records, checkpoint, trigger).awaitTermination()
+        return
     source = stream_table(spark, args.tables, "production_events", EVENTS, args.files_per_batch)
     if args.job == "window_job":
         job = EventTimeWindowJob(spark, args.state, ["line_id"], streams.WINDOW_MS)
@@ -95,6 +110,14 @@ def run_stream(args) -> None:
     elif args.job == "totals_job":
         initial = read_table(spark, args.tables, "statistic_data", STORE)
         RunningTotalsJob(spark, args.state, initial).start(source, checkpoint, trigger).awaitTermination()
+    elif args.job == "arrival_window_job":
+        # Rows come in arrival order, so windows can leave the state a minute after their end.
+        totals = native_window_totals(source, "arrival_ts", ["line_id"], "5 seconds", watermark="1 minute")
+        run_changelog(totals, BatchTables(spark, args.state), "updates", checkpoint, trigger,
+                      report_key="line_id").awaitTermination()
+    elif args.job == "publish":
+        EventPublishJob(spark, args.state, args.topic, args.brokers).start(
+            source, checkpoint, trigger).awaitTermination()
     else:
         raise SystemExit(f"unknown stream job {args.job}")
 
@@ -108,10 +131,14 @@ def main(argv: list[str] | None = None) -> None:
     batch.add_argument("--out", required=True, help="output folder")
     batch.add_argument("--format", default="parquet")
     stream = sub.add_parser("stream", help="run a stream job")
-    stream.add_argument("job", choices=["totals_job", "window_job", "ingest"])
+    stream.add_argument("job", choices=["totals_job", "window_job", "arrival_window_job", "ingest", "sql_job", "publish"])
     stream.add_argument("--tables", help="folder of tables (streamed tables may be folders of files)")
-    stream.add_argument("--brokers", help="Kafka bootstrap servers for the ingest job")
+    stream.add_argument("--brokers", help="Kafka bootstrap servers to read from or publish to")
     stream.add_argument("--group", default="tallyflow-ingest", help="consumer group")
+    stream.add_argument("--topic", default="plant.events", help="topic that publish writes to")
+    stream.add_argument("--url", help="JDBC URL of the database that sql_job appends to")
+    stream.add_argument("--table", default="OUTPUTS", help="table that sql_job appends to")
+    stream.add_argument("--out", help="folder that sql_job appends CSV files to, instead of a database")
     stream.add_argument("--state", required=True, help="shared folder for checkpoint and state")
     stream.add_argument("--files-per-batch", type=int,
                         help="most files a micro-batch reads, for tables whose files follow arrival order")

@@ -232,3 +232,21 @@ def sequential_ids(df: DataFrame, order: Sequence[str], out: str, start: Column
     numbered = blocked.withColumn("_within", within).join(F.broadcast(firsts), BLOCK, "left")
     base = start if isinstance(start, Column) else F.lit(start)
     return numbered.select(*cols, (base + F.col("_first") + F.col("_within")).cast("bigint").alias(out))
+
+
+def previous_row(df: DataFrame, order: Sequence[str], values: Sequence[str], out: str,
+                 blocks: int | None = None) -> DataFrame:
+    """Add ``out``: a struct of ``values`` of the row just before in ``order`` (null for the first row).
+
+    With a key leading ``order``, a key's rows are neighbours and a hot key is
+    split over blocks. A block's first row takes the last row of the block
+    before it: one row per block, so broadcast by a known bound.
+    """
+    cols = df.columns
+    blocked = ordered_blocks(df, order, blocks)
+    row = F.struct(*values)
+    last = blocked.groupBy(BLOCK).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    carried = last.select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_carried"))
+    inner = F.lag(row).over(Window.partitionBy(BLOCK).orderBy(*order))
+    return (blocked.withColumn("_inner", inner).join(F.broadcast(carried), BLOCK, "left")
+            .select(*cols, F.coalesce("_inner", "_carried").alias(out)))

@@ -64,3 +64,9 @@ def concatenation_collisions(events: DataFrame, value: str = "qty") -> DataFrame
               .where(F.col("_pairs") > 1).select("joined_key"))
     return (joined.join(shared, "joined_key", "left_semi")
             .select("joined_key", "product_id", "line_id", "total"))
+
+
+def first_copies(events: DataFrame) -> DataFrame:
+    """Each event once: of rows sharing a ``seq``, the one that arrived first."""
+    whole = F.min_by(F.struct(*events.columns), F.col("arrival_ts"))
+    return events.groupBy("seq").agg(whole.alias("_e")).select("_e.*")

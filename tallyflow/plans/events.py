@@ -134,7 +134,7 @@ def running_totals_all(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lateness
 
-def _late_cte(origin: str = "0") -> str:
+def late_cte(origin: str = "0") -> str:
     return f"""
 WITH e AS (SELECT *, (epoch_us(ts) // 1000) - ({origin}) AS ev FROM production_events),
 d AS (SELECT DISTINCT arrival_ts, seq, ev FROM e),
@@ -152,7 +152,7 @@ c AS (SELECT *, window_start + {{size}} AS window_end,
 """
 
 
-LATE_EVENTS_SQL = _late_cte().format(size=WINDOW_MS) + """
+LATE_EVENTS_SQL = late_cte().format(size=WINDOW_MS) + """
 SELECT seq, watermark, is_late FROM c
 """
 
@@ -163,7 +163,7 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
     return windows.mark_late(ev, WINDOW_MS).select("seq", "watermark", "is_late")
 
 
-LATE_ROWS_BY_LINE_SQL = _late_cte().format(size=WINDOW_MS) + """
+LATE_ROWS_BY_LINE_SQL = late_cte().format(size=WINDOW_MS) + """
 SELECT line_id, count(*) AS late_rows, CAST(sum(qty) AS BIGINT) AS late_qty
 FROM c WHERE is_late GROUP BY line_id
 """
@@ -178,7 +178,7 @@ def late_rows_by_line(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- tumbling windows
 
 def _window_sql(size: int, keys: str, origin: str = "0") -> str:
-    return _late_cte(origin).format(size=size) + f"""
+    return late_cte(origin).format(size=size) + f"""
 SELECT window_start, window_end, {keys}, CAST(sum(qty) AS BIGINT) AS total
 FROM c WHERE NOT is_late
 GROUP BY window_start, window_end, {keys}
@@ -218,7 +218,7 @@ def line_windows_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return _event_windows(spark, folder, ["line_id"], HOUR_MS)
 
 
-WINDOW_REPORT_LINES_SQL = _late_cte().format(size=WINDOW_MS) + """
+WINDOW_REPORT_LINES_SQL = late_cte().format(size=WINDOW_MS) + """
 SELECT window_start, line_id,
        '[Result]Line: ' || coalesce(line_id, 'null') || ', Count: '
          || coalesce(CAST(CAST(sum(qty) AS BIGINT) AS VARCHAR), 'null') AS text
@@ -232,7 +232,7 @@ def window_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_report_lines(window_event_time(spark, folder))
 
 
-WINDOW_CARRY_FIRST_SQL = _late_cte().format(size=WINDOW_MS) + """
+WINDOW_CARRY_FIRST_SQL = late_cte().format(size=WINDOW_MS) + """
 SELECT window_start, window_end, line_id,
        arg_min_null(product_id, (arrival_ts, seq)) AS first_product_id,
        CAST(sum(qty) AS BIGINT) AS total
@@ -247,7 +247,7 @@ def window_carry_first(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_carry_first(windows.counted_rows(ev, WINDOW_MS), ["line_id"])
 
 
-WINDOW_KEEP_LAST_SQL = _late_cte().format(size=WINDOW_MS) + """,
+WINDOW_KEEP_LAST_SQL = late_cte().format(size=WINDOW_MS) + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY window_start, line_id
                                    ORDER BY arrival_ts DESC, seq DESC) AS rk
       FROM c WHERE NOT is_late)

@@ -223,3 +223,39 @@ FROM statistic_data GROUP BY line_id, product_id HAVING count(*) > 1
 def store_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Store keys held by more than one record; only the first one is ever updated."""
     return keyed.duplicate_keys(store(spark, folder))
+
+
+STORE_HISTORY_SQL = _DELETE_STEPS_CTE + """,
+gone AS (SELECT unnest(removed) AS doc_id, unnest(removed_by) AS removed_by FROM final)
+SELECT s.doc_id, s.line_id, s.product_id, s.total, g.removed_by AS deleted_by, r.requested_ts AS deleted_ts
+FROM statistic_data s LEFT JOIN gone g USING (doc_id) LEFT JOIN store_requests r ON r.request_id = g.removed_by
+"""
+
+
+def store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every store record with the delete request that removed it: the store as of any request."""
+    return keyed.history(store(spark, folder), requests(spark, folder))
+
+
+STORE_RECONCILE_SQL = """
+WITH made AS (
+  SELECT 'line' AS kind, line_id AS id, count(*) AS events, CAST(sum(qty) AS BIGINT) AS event_total
+  FROM production_events GROUP BY line_id
+  UNION ALL SELECT 'product', product_id, count(*), CAST(sum(qty) AS BIGINT)
+  FROM production_events GROUP BY product_id),
+kept AS (
+  SELECT 'line' AS kind, line_id AS id, count(*) AS records, first(total ORDER BY doc_id) AS stored_total
+  FROM statistic_data WHERE product_id IS NULL GROUP BY line_id
+  UNION ALL SELECT 'product', product_id, count(*), first(total ORDER BY doc_id)
+  FROM statistic_data WHERE line_id IS NULL GROUP BY product_id)
+SELECT coalesce(m.kind, k.kind) AS kind, coalesce(m.id, k.id) AS id, coalesce(events, 0) AS events, event_total,
+       coalesce(records, 0) AS records, stored_total,
+       coalesce(events, 0) > 0 AND coalesce(records, 0) = 1
+         AND event_total IS NOT DISTINCT FROM stored_total AS agrees
+FROM made m FULL JOIN kept k ON m.kind = k.kind AND m.id IS NOT DISTINCT FROM k.id
+"""
+
+
+def store_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored line and product totals are missing, stale, stored twice or without events."""
+    return keyed.reconcile(store(spark, folder), events(spark, folder))

@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.totals import totals_cube
-from tallyflow.plans.catalog import EMBEDDED_DB, EMBEDDED_DRIVER
+from tallyflow.plans.catalog import CATALOG_TOPIC, EMBEDDED_DB, EMBEDDED_DRIVER
+from tallyflow.plans.events import late_cte
 from tallyflow.plans.store import store
-from tallyflow.schemas import EVENTS, STORE, STORE_CHANGES, TOPIC_RECORD
+from tallyflow.schemas import CATALOG, EVENTS, MESSAGE, STORE, STORE_CHANGES, TOPIC_RECORD
 from tallyflow.session import fresh_path
+from tallyflow.sinks.files import read_csv
 from tallyflow.sinks.jdbc import read_jdbc
 from tallyflow.sources.tables import stream_table
+from tallyflow.sources.topics import read_topic
 from tallyflow.streaming import windows as sw
-from tallyflow.streaming.ingest import CatalogToDatabaseJob, TopicIngestJob
+from tallyflow.streaming.ingest import CatalogToDatabaseJob, CatalogToFilesJob, EventPublishJob, TopicIngestJob
 from tallyflow.streaming.state import BatchTables, latest_rows
 from tallyflow.streaming.totals import RunningTotalsJob, StoreUpsertJob
 
@@ -85,6 +88,25 @@ def window_drain(spark: SparkSession, folder: str) -> DataFrame:
     return _event_time_job(spark, folder, "window-drain")
 
 
+WINDOW_REPAIR_SQL = late_cte().format(size=WINDOW_MS) + """
+SELECT window_start, window_end, line_id, CAST(sum(qty) AS BIGINT) AS total,
+       CAST(sum(qty) FILTER (is_late) AS BIGINT) AS late_qty
+FROM c WHERE is_late IS NOT NULL
+GROUP BY window_start, window_end, line_id
+"""
+
+
+def window_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The window job's totals with late rows added to their windows instead of lost."""
+    root = fresh_path(spark, "window-repair-job")
+    stream = event_stream(spark, folder)
+    job = sw.EventTimeWindowJob(spark, root, ["line_id"], WINDOW_MS, keep_late=True)
+    _run(job.start(stream, f"{root}/_checkpoint", UNTIL_DONE))
+    job.close_all(stream)
+    whole = F.coalesce(F.col("total") + F.col("late_qty"), "total", "late_qty")
+    return job.repaired(stream).select("window_start", "window_end", "line_id", whole.alias("total"), "late_qty")
+
+
 def processing_time_window_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per line, 5-second windows of the recorded arrival clock, on a stream.
 
@@ -169,6 +191,30 @@ def topic_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return job.valid()
 
 
+EVENTS_TO_TOPIC_SQL = """
+SELECT CAST(NULL AS BLOB) AS key, product_id AS productId, qty AS count, ts AS time FROM production_events
+"""
+
+
+def events_to_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every production event published as a JSON message, as a reader of the topic sees them."""
+    root = fresh_path(spark, "events-to-topic-job")
+    job = EventPublishJob(spark, root, "plant.events")
+    _run(job.start(event_stream(spark, folder), f"{root}/_checkpoint", UNTIL_DONE))
+    sent = read_topic(spark, "plant.events", path=f"{root}/topic")
+    message = F.from_json(F.col("value").cast("string"), MESSAGE, {"mode": "FAILFAST"})
+    return (sent.select("key", message.alias("_m"), F.col("timestamp").alias("time"))
+            .select("key", "_m.productId", "_m.count", "time"))
+
+
+def sql_to_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL job on the catalog stream, appended to a folder of CSV files and read back."""
+    root = fresh_path(spark, "sql-to-files-stream")
+    records = stream_table(spark, folder, "catalog_messages", TOPIC_RECORD).where(F.col("topic") == CATALOG_TOPIC)
+    _run(CatalogToFilesJob(spark, f"{root}/csv").start(records, f"{root}/_checkpoint", UNTIL_DONE))
+    return read_csv(spark, f"{root}/csv", CATALOG)
+
+
 def sql_to_database_job(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL job on the catalog stream, appended into a new database table."""
     root = fresh_path(spark, "sql-to-database-job")

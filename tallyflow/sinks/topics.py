@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 def publish(df: DataFrame, topic: str, *, value: Column | str = "value",
             key: Column | str | None = None, timestamp: Column | str | None = None,
-            brokers: str | None = None, path: str | None = None) -> None:
+            brokers: str | None = None, path: str | None = None, mode: str = "append",
+            first_offset: int = 0) -> None:
     """Publish each row once as a record of ``topic``.
 
     ``value`` (text or bytes) is the record value and ``key`` its key (none:
     unkeyed). ``timestamp`` is the record time. Kafka's Spark sink sets the
     record time itself, so there the time also travels as a ``time`` header
     in epoch milliseconds; the folder topic stores it as the record
-    timestamp.
+    timestamp. ``mode`` and ``first_offset`` (the first offset of every partition)
+    are for folder topics.
     """
     val = F.col(value) if isinstance(value, str) else value
     k = F.lit(None).cast("binary") if key is None else (F.col(key) if isinstance(key, str) else key)
@@ -45,10 +47,10 @@ def publish(df: DataFrame, topic: str, *, value: Column | str = "value",
         val.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         part.alias("partition"),
-        (F.monotonically_increasing_id() - (part.cast("bigint") * F.lit(1 << 33))).alias("offset"),
+        (F.monotonically_increasing_id() - (part.cast("bigint") * F.lit(1 << 33)) + F.lit(first_offset)).alias("offset"),
         ts.cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    records.write.mode("append").parquet(path)
+    records.write.mode(mode).parquet(path)
 
 
 def message_json(productId: Column | str = "productId", count: Column | str = "count") -> Column:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["production_events", "output_messages", "catalog_messages", "statistic_data",
-          "statistic_changes", "store_requests"]
+          "statistic_changes", "store_requests", "arrival_files"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

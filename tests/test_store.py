@@ -23,6 +23,8 @@ SQL_CASES = [
     ("product_totals_to_store", "SINK_PRODUCT_TOTALS_SQL"),
     ("keyed_delete", "KEYED_DELETE_SQL"),
     ("serve_store_requests", "SERVE_STORE_REQUESTS_SQL"),
+    ("store_history", "STORE_HISTORY_SQL"),
+    ("store_reconcile_job", "STORE_RECONCILE_SQL"),
 ]
 
 
