@@ -4,6 +4,10 @@ Every n-gram of a word has an embedding. A text's embeddings are averaged and a
 linear softmax turns the average into a probability. Embeddings and softmax are
 trained together. A misspelt insult shares most n-grams with the insult, so it
 scores like it without having been seen.
+
+Averages are scaled by the root of the text's length, since the chance
+differences between them shrink with that root. So a few insults count in a long
+text too, and plain words don't in a short one.
 """
 
 from __future__ import annotations
@@ -22,9 +26,9 @@ from tallyflow.llm.tables import held_out, utf8
 BUCKETS = 1 << 17          # n-grams are hashed into so many embeddings
 SIZES = (3, 4, 5)          # bytes in an n-gram; the space before and after a word counts
 DIMENSIONS = 8
-GAIN = 30.0                # insults are a few words in hundreds, so the average is scaled up
+GAIN = 3.0                 # scale of the averages, so that training settles in few rounds
 TRAINING_DOCUMENTS = 8_000
-ROUNDS = 50
+ROUNDS = 100
 BLOCK = 256                # documents whose working arrays are in memory at a time while training
 TOXIC = 0.7                # predicted as toxic from this score on
 NOTHING = (np.zeros(0, np.int32), np.zeros(0, np.float32))
@@ -52,10 +56,10 @@ def ngrams(text: bytes) -> np.ndarray:
 
 
 def counted(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-grams of a text and the weight of each in its average."""
+    """The different n-grams of a text and the weight of each in its scaled average."""
     bag = ngrams(text)
     found, counts = np.unique(bag, return_counts=True)
-    return found.astype(np.int32), (GAIN * counts / max(len(bag), 1)).astype(np.float32)
+    return found.astype(np.int32), (GAIN * counts / max(len(bag), 1) ** 0.5).astype(np.float32)
 
 
 class Block(NamedTuple):
@@ -117,7 +121,7 @@ def train(data: list[Block], rounds: int = ROUNDS, seed: int = 7) -> np.ndarray:
 def score(text: bytes, model: np.ndarray) -> float:
     """Probability that a text is toxic, over all of its words."""
     bag = ngrams(text)
-    logit = model[-1] + (GAIN * model[bag].mean(dtype=np.float64) if len(bag) else 0.0)
+    logit = model[-1] + (GAIN * len(bag) ** 0.5 * model[bag].mean(dtype=np.float64) if len(bag) else 0.0)
     return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 

@@ -196,6 +196,14 @@ def test_held_out_accuracy(spark, small_dir, mid_dir, score, label, least):
     assert sum(r.predicted == r[label] for r in rows) / len(rows) >= least
 
 
+def test_long_toxic_texts_are_found(spark, mid_dir):
+    root = os.path.join(os.path.dirname(mid_dir), "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    long = docs.where("size(split(text, ' ')) > 500").join(labels.where("toxic = 1"), "doc_id").select("doc_id")
+    rows = toxicity.toxic_documents(docs, labels).where("held_out").join(long, "doc_id").collect()
+    assert sum(r.predicted for r in rows) / len(rows) >= 0.85
+
+
 @pytest.mark.parametrize("run", [
     simhash.near_duplicates, quality_rules.judge, repeats.drop_repeats, passages.repeated_passages,
     passages.drop_passages, licenses.scan_licenses, simhash.keep_one])
