@@ -2,7 +2,8 @@
 
 Documents that share five-word seeds are compared by collinear chaining: shared
 seeds that follow each other in both documents form a chain, and a chain becomes
-a passage if the words between its ends align well.
+a passage if the words between its ends align well. If they don't, it is split
+where most words differ, and its parts are judged in the same way.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from tallyflow.llm.tables import free_name, stored, utf8
 SEED = 5                  # words in a seed
 WINDOW = 16               # of so many neighbouring seeds the one with the least hash is kept
 GAP_COST = 0.04           # of a word between two seeds of a chain, on either side
-MARGIN = 32               # words beyond a chain in which its ends may lie
+MARGIN = 64               # words beyond a chain in which its ends may lie
+EDIT = 3                  # words that must match to make up for an edit at a passage's end
+DROP = 16                 # how far a passage's score may fall before its end is settled
 PART = 12                 # words a chain needs to count
 SIMILARITY = 0.8          # share of words that must align
 WORDS = 45                # words in the shortest passage reported
+BATCH = 500               # documents whose words or links are unpacked at once
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -48,13 +52,15 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return value[kept], kept
 
 
-def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Chains of seeds shared by two documents as (start, end, start there, end there) in words.
+def chains(here: np.ndarray, there: np.ndarray) -> list[list[tuple[int, int, int, int]]]:
+    """Chains of seeds shared by two documents, each a list of runs (start, end, start there, end there) in words.
 
     Seeds on one diagonal are joined first. Then each run looks for the best
     chain that ends before it in both documents; a Fenwick tree over the other
     document's places keeps the best score of every prefix.
     """
+    if len(here) == 1:
+        return [[(int(here[0]), int(here[0]) + SEED, int(there[0]), int(there[0]) + SEED)]]
     order = np.lexsort((there, here, here - there))
     here, there = here[order], there[order]
     near = (np.diff(here - there) == 0) & (np.diff(here) <= SEED + WINDOW)
@@ -65,7 +71,7 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int
     runs = list(zip(here[first].tolist(), (here[last] + SEED).tolist(),
                     there[first].tolist(), (there[last] + SEED).tolist()))
     if len(runs) == 1:
-        return runs
+        return [runs]
     places = {p: i + 1 for i, p in enumerate(sorted({r[3] for r in runs}))}
     starts = np.searchsorted(sorted(places), [r[2] for r in runs], "right").tolist()
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(places) + 1)
@@ -89,26 +95,44 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int
     for i in sorted(range(len(runs)), key=lambda i: -scores[i]):
         if i in used:
             continue
-        at = i
+        at, chain = i, [runs[i]]
         used.add(i)
         while before[at] >= 0 and before[at] not in used:
             at = before[at]
             used.add(at)
-        out.append((runs[at][0], runs[i][1], runs[at][2], runs[i][3]))
+            chain.append(runs[at])
+        out.append(chain[::-1])
     return out
 
 
-def extend(a: list, b: list, i: int, j: int) -> tuple[int, int]:
-    """How far two word lists match from ``i`` and ``j`` on, over single edits followed by three equal words."""
-    while True:
-        while i < len(a) and j < len(b) and a[i] == b[j]:
-            i, j = i + 1, j + 1
-        for x, y in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
-            if x + 3 <= len(a) and y + 3 <= len(b) and a[x:x + 3] == b[y:y + 3]:
-                i, j = x, y
-                break
-        else:
-            return i, j
+def extend(a: list, b: list) -> tuple[int, int]:
+    """How many first words of two lists belong together: those with the best score.
+
+    Equal words gain one each, an edit costs ``EDIT``. For each number of edits the
+    furthest place on every diagonal is kept, until all have fallen ``DROP`` below the best.
+    """
+    x = next((i for i, (p, q) in enumerate(zip(a, b)) if p != q), min(len(a), len(b)))
+    # More than two equal words for each edit means three in a row somewhere.
+    if set(zip(a[x:], a[x + 1:], a[x + 2:])).isdisjoint(zip(b[x:], b[x + 1:], b[x + 2:])):
+        return x, x
+    best, found, edits, front = 0.0, (0, 0), 0, {0: x}
+    while front:
+        reached = {}
+        for k, x in front.items():
+            y = x - k
+            while x < len(a) and y < len(b) and a[x] == b[y]:
+                x, y = x + 1, y + 1
+            score = (x + y) / 2 - EDIT * edits
+            if score > best:
+                best, found = score, (x, y)
+            if score > best - DROP:
+                reached[k] = x
+        edits, front = edits + 1, {}
+        for k, x in reached.items():
+            for side, to in ((k, x + 1), (k + 1, x + 1), (k - 1, x)):
+                if to <= len(a) and to - side <= len(b) and to > front.get(side, -1):
+                    front[side] = to
+    return found
 
 
 def aligned(a: list, b: list) -> int:
@@ -125,6 +149,47 @@ def aligned(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
+def alike(runs: list[tuple[int, int, int, int]], a: list, b: list) -> list[tuple[int, int, float]]:
+    """Parts (start, end, similarity) of a chain that align well, with the words that match beyond their ends.
+
+    A part that doesn't align is split where most words differ.
+    """
+    equal: list[tuple[int, int, int, int]] = []         # stretches without an edit
+    for x, y, u, v in runs:
+        edits = [i for i, (p, q) in enumerate(zip(a[x:y], b[u:v])) if p != q] if a[x:y] != b[u:v] else []
+        for i, j in zip([-1, *edits], [*edits, y - x]):
+            if j > i + 1:
+                equal.append((x + i + 1, x + j, u + i + 1, u + j))
+    gaps = [(p[1], q[0], p[3], q[2]) for p, q in zip(equal, equal[1:])]
+    same = [aligned(a[x:y], b[u:v]) if x < y and u < v else 0 for x, y, u, v in gaps]
+    differ = np.array([max(y - x, v - u) - n for (x, y, u, v), n in zip(gaps, same)], np.int64)
+    matched = np.cumsum([0] + [e[1] - e[0] + n for e, n in zip(equal, [*same, 0])])
+    before: dict[int, tuple[int, int, int]] = {}
+    behind: dict[int, tuple[int, int, int]] = {}
+    out, waiting = [], [(0, len(equal) - 1)] if equal else []
+    while waiting:
+        i, j = waiting.pop()
+        (x, _, u, _), (_, y, _, v) = equal[i], equal[j]
+        if i not in before:
+            own, other = a[max(x - MARGIN, 0):x][::-1], b[max(u - MARGIN, 0):u][::-1]
+            m, n = extend(own, other)
+            before[i] = m, n, aligned(own[:m], other[:n])
+        if j not in behind:
+            own, other = a[y:y + MARGIN], b[v:v + MARGIN]
+            m, n = extend(own, other)
+            behind[j] = m, n, aligned(own[:m], other[:n])
+        (m, n, more), (k, l, most) = before[i], behind[j]
+        size = max(y - x + m + k, v - u + n + l)
+        total = int(matched[j + 1] - matched[i]) - (same[j] if j < len(same) else 0) + more + most
+        if total >= SIMILARITY * size:
+            if y - x + m + k >= PART:
+                out.append((x - m, y + k, total / size))
+        elif i < j:
+            cut = i + int(np.argmax(differ[i:j]))
+            waiting += [(i, cut), (cut + 1, j)]
+    return out
+
+
 def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Passages of each document that an earlier document holds too.
 
@@ -152,16 +217,15 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
                      pa.array(np.concatenate([x[1] for x in found]).astype(np.int32))], names=["seed", "doc_id", "at"])
 
     sown = stored(docs.mapInArrow(sow, "seed bigint, doc_id bigint, at int"), "seeds")
-    firsts = (sown.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                       F.min(F.struct("doc_id", "at")).alias("first"))
-              .where("low < high").select("seed", F.col("first.doc_id").alias("there"), F.col("first.at").alias("at_there")))
+    firsts = (sown.groupBy("seed").agg(F.max("doc_id").alias("high"), F.min(F.struct("doc_id", "at")).alias("first"))
+              .where("first.doc_id < high").select("seed", F.col("first.doc_id").alias("there"), F.col("first.at").alias("at_there")))
     # Stored, so that the join below deals both sides anew and can split a seed that a third of the documents hold.
     firsts = stored(firsts, "first-seeds")
     links = (sown.join(firsts, "seed").where("there < doc_id").groupBy("doc_id")
              .agg(F.collect_list(F.struct("at", "there", "at_there")).alias("links")))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, BATCH) for b in batches for i in range(0, len(b), BATCH)):
             out = []
             reach = WINDOW - 1        # a match goes no further beyond its outer seeds without another seed
             ids, offsets, flat = batch["doc_id"].to_pylist(), batch["links"].offsets.to_numpy(), batch["links"].values
@@ -173,51 +237,62 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
                 around = around[around[:, 1] - around[:, 0] >= words]
                 inside = np.searchsorted(around[:, 0], at[order] - reach, "right") - 1
                 order = order[(inside >= 0) & (at[order] < np.append(around[:, 1], -1)[inside])]
-                for other in np.unique(there[order]).tolist():
-                    own = order[there[order] == other]
-                    out += [(doc_id, x, y, other, u, v) for x, y, u, v in chains(at[own], at_there[own])]
-            columns = list(zip(*out)) or [()] * 6
+                if not len(order):
+                    continue
+                order = order[np.argsort(there[order], kind="stable")]
+                for own in np.split(order, np.flatnonzero(np.diff(there[order])) + 1):
+                    other = int(there[own[0]])
+                    out += [(doc_id, runs[0][0], runs[-1][1], other, runs[0][2], runs[-1][3],
+                             [place for run in runs for place in run]) for runs in chains(at[own], at_there[own])]
+            columns = list(zip(*out)) or [()] * 7
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "a", "b", "there", "c", "d"])
+                [*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.list_(pa.int32()))],
+                names=["doc_id", "a", "b", "there", "c", "d", "runs"])
 
-    chained = stored(links.mapInArrow(chain, "doc_id bigint, a bigint, b bigint, there bigint, c bigint, d bigint"),
-                     "chains")
-    # Every text travels once, with the spans of it that are wanted.
+    chained = stored(links.mapInArrow(
+        chain, "doc_id bigint, a bigint, b bigint, there bigint, c bigint, d bigint, runs array<int>"), "chains")
+    # Every text travels once, as two bytes of each word's hash, with the spans of it that are wanted.
     wanted = (chained.select("doc_id", "a", "b").union(chained.select("there", "c", "d"))
               .groupBy("doc_id").agg(F.collect_set(F.struct("a", "b")).alias("spans")))
 
+    def short(text: bytes) -> bytes:
+        words = text.lower().split()
+        return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).astype("<u2").tobytes()
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                part = batch.slice(start, BATCH)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(map(short, utf8(part["text"])), pa.binary())], names=["doc_id", "words"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(batch["text"]):
-                split = text.as_py().encode().lower().split()
-                spans = batch["spans"][row].values
+            for row, text in enumerate(batch["words"]):
+                whole, spans = text.as_py(), batch["spans"][row].values
                 a, b = spans.field(0), spans.field(1)
-                words = [b" ".join(split[max(x - MARGIN, 0):y + MARGIN]) for x, y in zip(a.to_pylist(), b.to_pylist())]
+                words = [whole[2 * max(x - MARGIN, 0):2 * (y + MARGIN)] for x, y in zip(a.to_pylist(), b.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(batch["doc_id"][row], len(words)), a, b, pa.array(words, pa.binary())],
                     names=["doc_id", "a", "b", "words"])
 
-    pieces = stored(docs.join(wanted, "doc_id").select("doc_id", "spans", "text").mapInArrow(
-        cut, "doc_id bigint, a bigint, b bigint, words binary"), "pieces")
+    pieces = stored(docs.mapInArrow(shorten, "doc_id bigint, words binary").join(wanted, "doc_id")
+                    .select("doc_id", "spans", "words").mapInArrow(
+                        cut, "doc_id bigint, a bigint, b bigint, words binary"), "pieces")
     pairs = (chained.join(pieces, ["doc_id", "a", "b"])
              .join(pieces.select(F.col("doc_id").alias("there"), F.col("a").alias("c"), F.col("b").alias("d"),
-                                 F.col("words").alias("others")), ["there", "c", "d"]))
+                                 F.col("words").alias("others")), ["there", "c", "d"])
+             .select("doc_id", "a", "there", "c", "runs", "words", "others"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            columns = (batch[c].to_pylist() for c in ("doc_id", "a", "b", "there", "c", "d", "words", "others"))
-            for doc_id, a, b, there, c, d, own, others in zip(*columns):
-                own, others = own.split(), others.split()
-                x, u = min(a, MARGIN), min(c, MARGIN)          # the chain's first words
-                y, v = x + b - a, u + d - c                    # and the words behind it
-                y, v = extend(own, others, y, v)
-                back = extend(own[:x][::-1], others[:u][::-1], 0, 0)
-                low, start = x - back[0], a - back[0]
-                same = aligned(own[low:y], others[u - back[1]:v])
-                size = max(y - low, v - u + back[1])
-                if y - low >= PART and same >= SIMILARITY * size:
-                    out.append((doc_id, start, start + y - low, there, same / size))
+            numbers = (batch[c].to_pylist() for c in ("doc_id", "a", "there", "c"))
+            for doc_id, a, there, c, places, own, others in zip(*numbers, *(batch[c] for c in ("runs", "words", "others"))):
+                own, others = (np.frombuffer(w.as_buffer(), "<u2").tolist() for w in (own, others))
+                x, u = max(a - MARGIN, 0), max(c - MARGIN, 0)      # where the pieces start
+                runs = (places.values.to_numpy().reshape(-1, 4) - (x, x, u, u)).tolist()
+                out += [(doc_id, x + start, x + end, there, share) for start, end, share in alike(runs, own, others)]
             columns = list(zip(*out)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.float64())],

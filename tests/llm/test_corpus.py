@@ -133,6 +133,16 @@ def test_repeated_passages_are_cut_from_later_documents(docs):
     assert texts[7] is None and texts[None] == prose(7, 30)
 
 
+@pytest.mark.parametrize("between", [50, 400, 700])
+def test_two_passages_with_other_text_between_are_both_found(spark, between):
+    head, foot = prose(21, 60), prose(22, 60)
+    texts = [" ".join((head, prose(seed, between), foot)) for seed in (23, 24)]
+    rows = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert len(rows) == 2 and {r.doc_id for r in rows} == {1}
+    for row, start in zip(sorted(rows, key=lambda r: r.start_word), (0, 60 + between)):
+        assert abs(row.start_word - start) <= 3 and abs(row.n_words - 60) <= 3
+
+
 def test_leaked_items_are_found_whole(spark, docs):
     items = [prose(50 + i, 30) + ". " + prose(90 + i, 8) + "." for i in range(40)]
     bench = spark.createDataFrame([*enumerate(items), (98, None), (99, "")], "item_id bigint, text string")
