@@ -20,7 +20,7 @@ from tallyflow.llm.repeats import covered, sliding
 from tallyflow.llm.tables import free_name, stored, utf8
 
 SEED = 5                  # words in a seed
-WINDOW = 16               # of so many neighbouring seeds the one with the least hash is kept
+WINDOW = 10               # of so many neighbouring seeds the one with the least hash is kept
 GAP_COST = 0.04           # of a word between two seeds of a chain, on either side
 MARGIN = 64               # words beyond a chain in which its ends may lie
 EDIT = 3                  # words that must match to make up for an edit at a passage's end
@@ -227,19 +227,10 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, BATCH) for b in batches for i in range(0, len(b), BATCH)):
             out = []
-            reach = WINDOW - 1        # a match goes no further beyond its outer seeds without another seed
             ids, offsets, flat = batch["doc_id"].to_pylist(), batch["links"].offsets.to_numpy(), batch["links"].values
             at, there, at_there = (flat.field(k).to_numpy() for k in range(3))
             for doc_id, a, b in zip(ids, offsets[:-1], offsets[1:]):
-                order = np.argsort(at[a:b], kind="stable") + a
-                # Seeds whose neighbourhood is shorter than a passage can't be part of one.
-                around = covered(np.stack((at[order] - reach, at[order] + SEED + reach), 1))
-                around = around[around[:, 1] - around[:, 0] >= words]
-                inside = np.searchsorted(around[:, 0], at[order] - reach, "right") - 1
-                order = order[(inside >= 0) & (at[order] < np.append(around[:, 1], -1)[inside])]
-                if not len(order):
-                    continue
-                order = order[np.argsort(there[order], kind="stable")]
+                order = np.lexsort((at[a:b], there[a:b])) + a
                 for own in np.split(order, np.flatnonzero(np.diff(there[order])) + 1):
                     other = int(there[own[0]])
                     out += [(doc_id, runs[0][0], runs[-1][1], other, runs[0][2], runs[-1][3],

@@ -143,6 +143,20 @@ def test_two_passages_with_other_text_between_are_both_found(spark, between):
         assert abs(row.start_word - start) <= 3 and abs(row.n_words - 60) <= 3
 
 
+def test_edited_passages_are_found(spark):
+    rng, texts = random.Random(5), []
+    for i in range(200):
+        passage = [f"word{rng.randrange(3000)}" for _ in range(60)]
+        edited = list(passage)
+        for k in rng.sample(range(60), 6):
+            edited[k] = "edited"
+        texts += [" ".join((prose(1000 + 2 * i + k, 80), *p, prose(3000 + 2 * i + k, 80)))
+                  for k, p in enumerate((passage, edited))]
+    rows = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert all(r.doc_id == r.first_doc_id + 1 for r in rows)
+    assert len({r.doc_id for r in rows}) >= 196
+
+
 def test_leaked_items_are_found_whole(spark, docs):
     items = [prose(50 + i, 30) + ". " + prose(90 + i, 8) + "." for i in range(40)]
     bench = spark.createDataFrame([*enumerate(items), (98, None), (99, "")], "item_id bigint, text string")
