@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,56 +31,94 @@ ASIDE = frozenset(("nav", "aside", "footer", "form", "button", "select", "menu",
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|cookies?|consent|notice|promo\w*|sponsor\w*|sidebar|menu|nav\w*"
     r"|breadcrumbs?|comments?|replies|respond|share|sharing|social|related|newsletter|popup|modal)(?:$|[\s_-])", re.I)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset((
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"))
+# Their ids name what the text is about, such as "related-work".
+TITLED = frozenset(("section", "h1", "h2", "h3", "h4", "h5", "h6"))
 EMPTY = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"))
 
 
+def is_aside(name: str, attributes: str) -> bool:
+    """Whether an element looks like no content by its name, class, id or role."""
+    if name in ASIDE:
+        return True
+    return name not in ("html", "body", "article", "main") and any(
+        ASIDE_NAMES.search(a or b or c) for kind, a, b, c in NAMES.findall(attributes)
+        if name not in TITLED or kind.lower() != "id")
+
+
+def asides(page: list[tuple[str, str]], marked: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """Which of the ``marked`` elements (start, end, name) are no content, in order, without those inside others.
+
+    The content is the longest article, else the longest ``main``, else the page.
+    What holds it, or more than half of its words, is a wrapper, whatever its name.
+    """
+    if all(name in ("article", "main") for _, _, name in marked):
+        return []
+    words = [0, *accumulate(0 if tag else len(text.split()) for tag, text in page)]
+    low, high = 0, len(page)
+    for kind in ("main", "article"):
+        held = [(words[b] - words[a], -a, b) for a, b, name in marked if name == kind]
+        if held:
+            _, low, high = max(held)
+            low = -low
+    out: list[tuple[int, int]] = []
+    for a, b, name in sorted(marked, key=lambda x: (x[0], -x[1])):
+        if name in ("article", "main") or out and a < out[-1][1]:
+            continue
+        most = low <= a and b <= high and 2 * (words[b] - words[a]) > words[high] - words[low]
+        holds = a < low and high <= b
+        if not holds and not (most and (name == "form" or name not in ASIDE)):
+            out.append((a, b))
+    return out
+
+
 def tokens(html: str) -> list[tuple[str, str]]:
     """(tag, text) pairs of a page: a tag has no text, a text no tag.
 
     Scripts, styles, comments and parts that are no content by their element or
-    name are one token ``skip``. An unclosed part ends with its parent.
+    name become one pair each.
     """
-    out, start, inside = [], 0, []
-    skipped = 0        # depth in ``inside`` at which a skipped part began, 0 outside
+    out: list[tuple[str, str]] = []
+    inside: list[str] = []                          # open elements
+    places: list[int] = []                          # and where they start, or -1 if that doesn't matter
+    marked: list[tuple[int, int, str]] = []
+    start = 0
+
+    def close(i: int, end: int) -> str:
+        name, place = inside.pop(i), places.pop(i)
+        if place >= 0:
+            marked.append((place, end, name))
+        return name
+
     for m in TOKEN.finditer(html):
-        if not skipped and m.start() > start:
+        if m.start() > start:
             out.append(("", html[start:m.start()]))
         start = m.end()
         name = (m[3] or "").lower()
         if not name:
-            if not skipped:
-                out.append(("skip" if m[1] else "comment", ""))
+            out.append(("skip" if m[1] else "comment", ""))
             continue
         if m[2]:
             if name in inside:
-                while inside.pop() != name:
+                while close(-1, len(out) + (inside[-1] == name)) != name:
                     pass
-                if skipped and len(inside) < skipped:
-                    skipped = 0
-                    out.append(("skip", ""))
-                    continue
-            if not skipped:
-                out.append(("/" + name, ""))
+            out.append(("/" + name, ""))
             continue
         if name not in EMPTY and not m[4].endswith("/"):
-            if name == "p" and "p" in inside[skipped - 1 if skipped else 0:]:
-                if not skipped or inside[-1] == "p":
-                    inside.reverse()
-                    inside.remove("p")
-                    inside.reverse()
+            if name == "p" and "p" in inside:       # a paragraph ends where the next one starts
+                close(len(inside) - 1 - inside[::-1].index("p"), len(out))
             inside.append(name)
-            named = any(ASIDE_NAMES.search(a or b or c) for a, b, c in NAMES.findall(m[4]))
-            if not skipped and (name in ASIDE or named and name not in ("html", "body", "article", "main")):
-                skipped = len(inside)
-                continue
-        if not skipped:
-            out.append((name, ""))
-    if not skipped and start < len(html):
+            places.append(len(out) if name in ("article", "main") or is_aside(name, m[4]) else -1)
+        out.append((name, ""))
+    if start < len(html):
         out.append(("", html[start:]))
+    while inside:
+        close(-1, len(out))
+    for a, b in reversed(asides(out, marked)):
+        out[a:b] = [("skip", "")]
     return out
 
 

@@ -211,6 +211,23 @@ def test_page_text():
     assert page_text.main_text("", costs) == "" and page_text.main_text("<p></p>", costs) == ""
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='site has-sidebar'>", "</div>"), ("<div class=no-sidebar>", "</div>"), ("<form action='/'>", "</form>")])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_around_a_page_are_content(before, after, element):
+    text = ("<h1>A title</h1><p>Some text goes on</p><h2 id='related-work'>Other work</h2><p>More text</p>"
+            "<section id='social-history'><p>The past of the town and its people</p></section>")
+    aside = "<div class='sidebar'>Buy this</div>"
+    want = "A title\nSome text goes on\nOther work\nMore text\nThe past of the town and its people"
+    for body in (f"{before}<{element}>{text}</{element}>{aside}{after}", f"<{element}>{before}{text}{after}</{element}>{aside}"):
+        assert page_text.main_text(f"<html><body>{body}</body></html>", {}) == want
+
+
+def test_long_comments_beside_an_article_are_no_content():
+    page = f"<article><p>Some text</p></article><div id='comments'><p>{prose(31, 200)}</p></div>"
+    assert page_text.main_text(page, {}) == "Some text"
+
+
 @pytest.mark.parametrize("score, label, least", [
     (toxicity.toxic_documents, "toxic", 0.9), (quality_votes.quality_scores, "quality", 0.97)])
 def test_held_out_accuracy(spark, small_dir, mid_dir, score, label, least):
