@@ -7,6 +7,8 @@ happens in expressions of the scan that reads the documents, without a shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,10 +77,27 @@ def normal(text: Column) -> Column:
 
 
 def sentence_ids(text: Column) -> Column:
-    """Ids of the known sentences of a text, in order, for sentences that may run over several lines."""
-    wordings = {" ".join("".join(c if c.isalnum() else " " for c in s.lower()).split()): i for i, s in SENTENCES}
+    """Ids of the known sentences of a text, in order, for sentences that may run over several lines.
+
+    A known sentence with a mark inside is cut there like the text, so the pieces that follow its first are joined again.
+    """
+    wordings, heads = {}, {}
+    for i, sentence in SENTENCES:
+        pieces = [" ".join("".join(c if c.isalnum() else " " for c in s.lower()).split()) for s in re.split(ENDS, sentence)]
+        pieces = [s for s in pieces if s]
+        wordings[" ".join(pieces)] = i
+        if len(pieces) > 1:
+            heads.setdefault(len(pieces), set()).add(pieces[0])
     ids = F.create_map(*[F.lit(x) for pair in wordings.items() for x in pair])
-    found = F.filter(F.transform(F.split(text, ENDS), normal), lambda s: s.isin(*wordings))
+
+    def whole(pieces: Column) -> Column:
+        def joined(s: Column, i: Column) -> Column:
+            for size, first in heads.items():
+                s = F.when(s.isin(*sorted(first)), F.array_join(F.slice(pieces, i + 1, F.lit(size)), " ")).otherwise(s)
+            return s
+        return F.transform(pieces, joined)
+
+    found = F.filter(let(F.transform(F.split(text, ENDS), normal), whole), lambda s: s.isin(*wordings))
     return F.transform(found, lambda s: F.element_at(ids, s))
 
 

@@ -177,6 +177,14 @@ def test_licences(spark):
     assert got == {i: [want] if want else [] for i, _, want in rows}
 
 
+def test_every_known_sentence_is_found(spark):
+    rows = [(i, f"Some words before.\n// {text}\nand after") for i, (_, text) in enumerate(licenses.SENTENCES)]
+    rows.append((len(rows), "subject to the terms of the Mozilla Public License, v. 1.1. SPDX-License-Identifier: none"))
+    got = {r.doc_id: r.sentences for r in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(licenses.SENTENCES)} | {len(rows) - 1: []}
+
+
 def test_every_known_sentence_holds_a_sign():
     assert all(any(s in text.lower() for s in licenses.SIGNS) for _, text in licenses.SENTENCES)
 
