@@ -21,6 +21,8 @@ STOP_WORDS = (
     "el", "los", "las", "y", "por", "una", "del", "se", "al", "con",
 )
 
+LANGUAGES = ("en", "de", "fr", "es")
+
 # Measure, least and greatest value a good text may have. A bound of None is open.
 THRESHOLDS = (
     ("mean_word_chars", 2.0, 14.0),     # length
@@ -66,9 +68,14 @@ def measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    lang = F.lit(None).cast("string")
+    if "lang" in docs.columns:                      # "en-GB" counts as "en", an empty name as none
+        lang = F.nullif(F.regexp_extract(F.lower(F.col("lang").cast("string")), "^[a-z]*", 0), F.lit(""))
     return docs.select("doc_id", F.explode(F.array(F.struct(
-        text.alias("text"), words.alias("words"), lines.alias("lines")))).alias("t")).select(
-        "doc_id",
+        text.alias("text"), words.alias("words"), lines.alias("lines"),
+        F.coalesce(lang.isin(*LANGUAGES), F.lit(True)).alias("listed")))).alias("t")).select(
+        "doc_id", "t.listed",
+        F.char_length(F.regexp_replace("t.text", r"[\P{L}\p{IsLatin}]+", "")).cast("long").alias("n_other_letters"),
         F.size("t.words").cast("long").alias("n_words"),
         F.char_length(F.regexp_replace("t.text", SPACE, "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace("t.text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -79,7 +86,11 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def verdict(thresholds: tuple = THRESHOLDS) -> Column:
-    """True if every measure lies within its bounds; the counts must be columns."""
+    """True if every measure lies within its bounds; the counts must be columns.
+
+    Stop words only count against texts that may be in a language they are known for: not
+    if ``lang`` names another, nor if most characters are letters of another script.
+    """
     words = F.greatest("n_words", F.lit(1))
     known = {
         "mean_word_chars": F.col("word_chars") / words,
@@ -87,12 +98,14 @@ def verdict(thresholds: tuple = THRESHOLDS) -> Column:
         "stop_word_share": (F.col("n_stop_words") + 1) / words,
         "repeated_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
     }
+    unlisted = ~F.col("listed") | (2 * F.col("n_other_letters") > F.col("word_chars"))
     good = F.lit(True)
     for name, low, high in thresholds:
+        free = unlisted if name == "stop_word_share" else F.lit(False)
         if low is not None:
-            good = good & (known[name] >= low)
+            good = good & (free | (known[name] >= low))
         if high is not None:
-            good = good & (known[name] <= high)
+            good = good & (free | (known[name] <= high))
     return good
 
 

@@ -103,6 +103,15 @@ def test_quality_rules_equal_a_plain_count(docs):
         assert got.base_failed == (len(words) < 10 or 100 * len(inside) > 20 * len(words))
 
 
+def test_stop_words_count_only_in_languages_they_are_known_for(spark):
+    latin = prose(41, 60)
+    other = latin.translate(str.maketrans("kalomirutes", "каломирутес"))
+    rows = [(0, latin, None), (1, latin, "en"), (2, latin, "fi"), (3, other, None), (4, "12 345 " * 3 + latin, "de")]
+    got = {r.doc_id: r.kept for r in quality_rules.judge(
+        spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert got == {0: False, 1: False, 2: True, 3: True, 4: False}
+
+
 def test_repeated_bytes_equal_a_plain_search(docs):
     rows = docs.collect()
     texts = [(r.text or "").encode() for r in rows]
