@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.llm import (bpe, decontamination, licenses, page_text, passages, quality_rules, quality_votes,
-                           repeats, simhash, toxicity)
+from tallyflow.llm import (bpe, collocations, decontamination, filter_audit, licenses, packing, page_text, passages,
+                           quality_rules, quality_votes, repeats, simhash, toxicity)
 from tallyflow.sources.tables import read_table
 
 
@@ -65,3 +65,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return repeats.drop_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in full training sequences."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer()).drop("ids")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
