@@ -157,11 +157,12 @@ class Plan:
             position, length = position + taken, length - taken
 
 
-def encoded(docs: DataFrame, definition: str, window: int) -> DataFrame:
+def encoded(docs: DataFrame, definition: str, window: int, kind: str) -> DataFrame:
     """Ids of every document, how they are cut, and what came before it in its task.
 
     ``windows`` whole windows are cut from a document and ``rest`` ids remain.
     ``rank`` documents with the same remainder came before it in this ``block``, with ``cut`` whole windows.
+    ``kind`` is the numpy type of the stored ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, block = TokenIds(definition), TaskContext.get().partitionId()
@@ -176,7 +177,7 @@ def encoded(docs: DataFrame, definition: str, window: int) -> DataFrame:
                     rows.append((block, windows, rest, ranks[rest], cut[rest]))
                     ranks[rest] += 1
                     cut[rest] += windows
-                    ids.append(np.array(found, "<u4").tobytes())
+                    ids.append(np.array(found, kind).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][part], pa.array(ids, pa.binary()), *map(pa.array, np.array(rows, np.int64).T)],
                     names=["doc_id", "ids", "block", "windows", "rest", "rank", "cut"])
@@ -198,8 +199,9 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> Da
     A null text counts as empty and gives the id 1 alone. Each row is packed on its own, also
     without a ``doc_id`` or where rows repeat. No documents give no rows.
     """
+    kind = "<u2" if len(Vocabulary(definition).tokens) <= 1 << 16 else "<u4"
     # Written once: texts are encoded only once, and a task that runs again can't change the ranks.
-    documents = stored(encoded(docs, definition, window), "encoded")
+    documents = stored(encoded(docs, definition, window, kind), "encoded")
     counts = documents.groupBy("rest", "block").agg(F.count("*").alias("documents"), F.sum("windows").alias("windows"))
     histogram, windows = np.zeros((2, window), np.int64)
     for r in counts.groupBy("rest").agg(F.sum("documents"), F.sum("windows")).collect():
@@ -217,12 +219,12 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> Da
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, cuts = [], []
         for i, (ids, rest, rank, cut) in enumerate(zip(*(batch[c].to_pylist() for c in ("ids", "rest", "rank", "cut")))):
-            size, start = len(ids) // 4, 0
+            ids, start = np.frombuffer(ids, kind).astype("<u4"), 0
             first = int(plan.cut[rest]) + cut
-            whole = [(window, first + k, 0) for k in range(size // window)]
+            whole = [(window, first + k, 0) for k in range(len(ids) // window)]
             for length, sequence, offset in [*whole, *plan.place(rest, rank)]:
-                cuts.append(ids[4 * start:4 * (start + length)])
-                rows.append((i, start, length, zlib.crc32(cuts[-1]), size, sequence, offset))
+                cuts.append(ids[start:start + length].tobytes())
+                rows.append((i, start, length, zlib.crc32(cuts[-1]), len(ids), sequence, offset))
                 start += length
         row, *numbers = np.array(rows, np.int64).reshape(-1, 7).T
         return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *map(pa.array, numbers),
