@@ -25,7 +25,7 @@ LONGEST = 4            # words of a phrase
 LEAST = 30             # occurrences of a phrase
 SHARE = 80             # per cent of a phrase's occurrences that make a longer one replace it
 TOP = 2_000            # phrases returned for each language
-BLOCK = 4_000_000      # words counted together in a task
+BLOCK = 1_000_000      # words counted together in a task
 ROWS = 100_000         # phrases sent at a time
 SLOTS = 1 << 25        # bits of the filter of frequent pairs
 SEED = 42              # of Spark's xxhash64
