@@ -40,6 +40,26 @@ def strict_json(value: Column) -> Column:
     return F.when((mark == END) & more.isNull(), F.call_function("variant_get", array, F.lit("$[0]")))
 
 
+def number_text(value: Column, field: str) -> Column:
+    """The number in ``field`` of a JSON object as it is written there, null where the field holds something else.
+
+    Goes through the strings, numbers and brackets of ``value`` and keeps count of
+    the open brackets, so fields of the same name further inside don't matter.
+    """
+    tokens = F.regexp_extract_all(value, F.lit(r'"(?:[^"\\]|\\.)*+"|[{}\[\]:]|-?[0-9][0-9.eE+-]*'), F.lit(0))
+
+    def step(state: Column, token: Column) -> Column:
+        here = (state["open"] == 1) & (state["last"] == ":") & (state["before"] == f'"{field}"')
+        return F.struct(
+            (state["open"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)).alias("open"),
+            state["last"].alias("before"), token.alias("last"),
+            F.when(here & token.rlike("^[-0-9]"), token).otherwise(state["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("open"), F.lit("").alias("before"), F.lit("").alias("last"),
+                     F.lit(None).cast("string").alias("found"))
+    return F.aggregate(tokens, start, step)["found"]
+
+
 def message_fields_from_doc(doc: Column, value: Column) -> dict[str, Column]:
     """The same fields from an already parsed ``value`` (VARIANT, null when unparsable)."""
     doc_type = F.call_function("schema_of_variant", doc)
@@ -65,9 +85,8 @@ def message_fields_from_doc(doc: Column, value: Column) -> dict[str, Column]:
     product_text = F.when(product.isNull() | (product_type == "VOID"), F.lit(None).cast("string")) \
         .when(product_type == "STRING",
               F.call_function("try_variant_get", product, F.lit("$"), F.lit("string"))) \
-        .when(product_type.rlike("DECIMAL|DOUBLE|FLOAT"), F.coalesce(
-            F.nullif(F.regexp_extract(value, r'"productId"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), F.lit("")),
-            F.to_json(product))) \
+        .when(product_type.rlike("DECIMAL|DOUBLE|FLOAT"),
+              F.coalesce(number_text(value, "productId"), F.to_json(product))) \
         .otherwise(F.to_json(product))
 
     return {

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyflow.functions.messages import message_fields, parse_message
@@ -27,14 +29,41 @@ def classify(records: DataFrame) -> DataFrame:
                           fields["is_valid"].alias("is_valid"))
 
 
+def counted(classified: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The same rows; counts of valid and dirty ones are taken as they pass.
+
+    A filter on the parse's result placed above the counts stays there. Spark would
+    otherwise push it below the parse and parse every value several times.
+    """
+    valid = F.col("is_valid")
+    return classified.observe(observation or f"messages-{uuid.uuid4().hex}", F.count(F.when(valid, 1)).alias("valid"),
+                              F.count(F.when(~valid, 1)).alias("dirty"))
+
+
 def valid_messages(classified: DataFrame) -> DataFrame:
     """The clean rows passed on: partition, offset, productId, count."""
-    return classified.where(F.col("is_valid")).select("partition", "offset", "productId", "count")
+    return counted(classified).where(F.col("is_valid")).select("partition", "offset", "productId", "count")
 
 
 def rejected_messages(classified: DataFrame) -> DataFrame:
     """The dirty rows set aside, keeping the raw text as sent."""
-    return classified.where(~F.col("is_valid")).select("partition", "offset", "raw_value")
+    return counted(classified).where(~F.col("is_valid")).select("partition", "offset", "raw_value")
+
+
+def split_messages(classified: DataFrame, path: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Write clean and dirty rows apart under ``path``, reading and parsing each record once.
+
+    Returns the clean rows, the dirty rows with their raw text, and how many there
+    are of each (``valid``, ``dirty``).
+    """
+    spark, observation = classified.sparkSession, Observation()
+    raw = F.when(~F.col("is_valid"), F.col("raw_value")).alias("raw_value")
+    rows = counted(classified, observation).select("partition", "offset", "productId", "count", raw, "is_valid")
+    rows.write.partitionBy("is_valid").parquet(path)
+    # Each reader below lists one of the two folders only.
+    written = spark.read.schema(rows.schema).parquet(path)
+    return (written.where("is_valid").select("partition", "offset", "productId", "count"),
+            written.where("NOT is_valid").select("partition", "offset", "raw_value"), observation.get)
 
 
 def feed_health(classified: DataFrame) -> DataFrame:

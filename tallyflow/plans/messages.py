@@ -9,7 +9,6 @@ from tallyflow.functions.timecols import epoch_millis, window_start
 from tallyflow.operators import keyed, messages
 from tallyflow.plans.store import store
 from tallyflow.session import fresh_path
-from tallyflow.sinks.files import write_table
 from tallyflow.sinks.topics import message_json, publish
 from tallyflow.sources.tables import table_path
 from tallyflow.sources.topics import read_topic, topic_values
@@ -191,10 +190,8 @@ def split_dirty_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     The valid records go on to the consumer's output in the same pass.
     """
     classified = messages.classify(output_records(spark, folder))
-    base = fresh_path(spark, "output-split")
-    write_table(messages.valid_messages(classified), f"{base}/valid")
-    write_table(messages.rejected_messages(classified), f"{base}/rejects")
-    return spark.read.parquet(f"{base}/rejects").select("partition", "offset", "raw_value")
+    _, rejects, _ = messages.split_messages(classified, fresh_path(spark, "output-split"))
+    return rejects
 
 
 SINK_TOPIC_SQL = PARSE_CTE + """
@@ -206,7 +203,7 @@ FROM parsed WHERE is_valid
 
 def sink_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages published unkeyed as JSON to a new topic, read back."""
-    classified = messages.classify(output_records(spark, folder)).where(F.col("is_valid"))
+    classified = messages.counted(messages.classify(output_records(spark, folder))).where(F.col("is_valid"))
     topic_path = fresh_path(spark, "topic-plant.output.valid")
     publish(classified, "plant.output.valid", value=message_json(), timestamp="timestamp",
             path=topic_path)
