@@ -72,6 +72,15 @@ def run_batch(args) -> None:
     remove_work_folders(spark)
 
 
+def login(args) -> dict[str, str]:
+    """The database user and the password, read from a file so that it isn't seen in the process list."""
+    options = {"user": args.user} if args.user else {}
+    if args.password_file:
+        with open(args.password_file, encoding="utf-8") as file:
+            options["password"] = file.read().rstrip("\r\n")
+    return options
+
+
 def run_stream(args) -> None:
     from tallyflow.schemas import EVENTS, STORE, TOPIC_RECORD
     from tallyflow.sources.tables import read_table, stream_table
@@ -97,7 +106,7 @@ def run_stream(args) -> None:
         records = (read_topic(spark, catalog.CATALOG_TOPIC, stream=True, brokers=args.brokers,
                               group_id=args.group) if args.brokers
                    else stream_table(spark, args.tables, "catalog_messages", TOPIC_RECORD))
-        job = (CatalogToDatabaseJob(spark, args.url, args.table) if args.url
+        job = (CatalogToDatabaseJob(spark, args.url, args.table, properties=login(args)) if args.url
                else CatalogToFilesJob(spark, args.out))
         job.start(records, checkpoint, trigger).awaitTermination()
         return
@@ -138,6 +147,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--topic", default="plant.events", help="topic that publish writes to")
     stream.add_argument("--url", help="JDBC URL of the database that sql_job appends to")
     stream.add_argument("--table", default="OUTPUTS", help="table that sql_job appends to")
+    stream.add_argument("--user", help="database user of sql_job")
+    stream.add_argument("--password-file", help="file that holds the database password of sql_job")
     stream.add_argument("--out", help="folder that sql_job appends CSV files to, instead of a database")
     stream.add_argument("--state", required=True, help="shared folder for checkpoint and state")
     stream.add_argument("--files-per-batch", type=int,

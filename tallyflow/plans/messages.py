@@ -14,12 +14,13 @@ from tallyflow.sources.tables import table_path
 from tallyflow.sources.topics import read_topic, topic_values
 
 OUTPUT_TOPIC = "plant.output"
+CONSUMER_GROUP = "tallyflow-ingest"      # matters for brokers only; captured topics have no groups
 WINDOW_MS = 5_000
 
 
 def output_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the output topic, from the earliest offset."""
-    return read_topic(spark, OUTPUT_TOPIC, path=table_path(folder, "output_messages"))
+    return read_topic(spark, OUTPUT_TOPIC, path=table_path(folder, "output_messages"), group_id=CONSUMER_GROUP)
 
 
 # The parse rule in SQL; ``t`` holds partition, offset, raw text, fields and is_valid.

@@ -217,13 +217,22 @@ def sql_to_files_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_to_database_job(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL job on the catalog stream, appended into a new database table."""
-    root = fresh_path(spark, "sql-to-database-job")
+    return _sql_to_database(spark, folder, "sql-to-database-job", EMBEDDED_DRIVER)
+
+
+def sql_to_database_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL job as a service that logs in to its database; here until the input is used up."""
+    login = {"user": "catalog", "password": uuid.uuid4().hex}
+    return _sql_to_database(spark, folder, "sql-to-database-stream", EMBEDDED_DRIVER | login)
+
+
+def _sql_to_database(spark: SparkSession, folder: str, name: str, properties: dict[str, str]) -> DataFrame:
+    root = fresh_path(spark, name)
     url = EMBEDDED_DB.format(name=f"tallyflow_{uuid.uuid4().hex[:12]}")
-    records = stream_table(spark, folder, "catalog_messages", TOPIC_RECORD)
-    records = records.where(F.col("topic") == "plant.catalog")
-    job = CatalogToDatabaseJob(spark, url, "OUTPUTS", properties=EMBEDDED_DRIVER)
+    records = stream_table(spark, folder, "catalog_messages", TOPIC_RECORD).where(F.col("topic") == CATALOG_TOPIC)
+    job = CatalogToDatabaseJob(spark, url, "OUTPUTS", properties=properties)
     _run(job.start(records, f"{root}/_checkpoint", UNTIL_DONE))
-    back = read_jdbc(spark, url, "OUTPUTS", EMBEDDED_DRIVER)
+    back = read_jdbc(spark, url, "OUTPUTS", properties)
     return back.select(F.col("PRODUCTID").cast("bigint").alias("productId"),
                        F.col("PRODUCTNAME").cast("string").alias("productName"),
                        F.col("COUNT").cast("int").alias("count"))
