@@ -22,6 +22,7 @@ class BatchTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[tuple[str, int]] = set()
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -46,20 +47,35 @@ class BatchTables:
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(table, batch_id))
+        self._written.add((table, batch_id))
+
+    def read(self, table: str, batch_id: int, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table, batch_id))
+
+    def drop_until(self, table: str, batch_id: int) -> None:
+        """Remove the versions up to ``batch_id`` that this object wrote; those of earlier runs stay."""
+        for name, i in sorted(self._written):
+            if name == table and i <= batch_id:
+                hpath, fs = self._fs_path(self.path(name, i))
+                fs.delete(hpath, True)
+                self._written.discard((name, i))
 
     def latest_before(self, table: str, batch_id: int, schema: StructType) -> DataFrame | None:
         """The newest version written by an earlier batch, or None."""
         earlier = [i for i in self.batch_ids(table) if i < batch_id]
         if not earlier:
             return None
-        return self.spark.read.schema(schema).parquet(self.path(table, earlier[-1]))
+        return self.read(table, earlier[-1], schema)
 
     def latest(self, table: str, schema: StructType) -> DataFrame | None:
         return self.latest_before(table, FINAL + 1, schema)
 
     def all_versions(self, table: str, schema: StructType) -> DataFrame:
         """Every complete version, with its batch id in column ``batch``."""
-        ids = self.batch_ids(table)
+        return self.versions(table, self.batch_ids(table), schema)
+
+    def versions(self, table: str, ids: list[int], schema: StructType) -> DataFrame:
+        """The given versions, with their batch id in column ``batch``."""
         if not ids:
             return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("bigint"))
         paths = [self.path(table, i) for i in ids]
@@ -73,3 +89,50 @@ def latest_rows(changelog: DataFrame, keys: list[str], batch: str = "batch") ->
     latest = changelog.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(batch)).alias("_v"))
     return latest.select(*keys, *[F.col("_v." + v).alias(v) for v in values])
+
+
+class KeyedLog:
+    """A keyed table that each micro-batch changes a little.
+
+    A batch writes only the rows it changed, whole, so what it writes depends on
+    its changes and not on the table. Readers take the newest row of each key.
+    Every ``merge_every`` batches the whole table is written once and reading starts
+    there; versions no batch can need any more, also when it runs again, are removed.
+    """
+
+    def __init__(self, tables: BatchTables, name: str, schema: StructType, keys: list[str],
+                 initial: DataFrame | None = None, merge_every: int = 20):
+        self.tables, self.name, self.whole = tables, name, f"{name}-whole"
+        self.schema, self.keys, self.merge_every = schema, keys, merge_every
+        self.initial = tables.spark.createDataFrame([], schema) if initial is None else initial
+
+    def _parts(self, batch_id: int) -> tuple[int | None, list[int]]:
+        """What makes up the table before a batch: a whole version, if any, and later changes."""
+        start = max((i for i in self.tables.batch_ids(self.whole) if i < batch_id), default=None)
+        return start, [i for i in self.tables.batch_ids(self.name) if i < batch_id and (start is None or i > start)]
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as all earlier batches left it."""
+        start, ids = self._parts(batch_id)
+        table = self.initial if start is None else self.tables.read(self.whole, start, self.schema)
+        if not ids:
+            return table
+        changes = latest_rows(self.tables.versions(self.name, ids, self.schema), self.keys)
+        old, new = table.alias("old"), changes.select(*self.keys).alias("new")
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
+        return old.join(new, same, "left_anti").unionByName(changes)
+
+    def now(self) -> DataFrame:
+        return self.before(FINAL + 1)
+
+    def write(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Note the rows a batch changed; returns them as written."""
+        self.tables.write(changes.select(*self.schema.fieldNames()), self.name, batch_id)
+        start, ids = self._parts(batch_id + 1)
+        if len(ids) >= self.merge_every:
+            self.tables.write(self.before(batch_id + 1), self.whole, batch_id)
+            if start is not None:
+                # This batch may run again and then starts from the version before this one.
+                self.tables.drop_until(self.whole, start - 1)
+                self.tables.drop_until(self.name, start)
+        return self.tables.read(self.name, batch_id, self.schema)
