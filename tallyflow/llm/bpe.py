@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.lexicon import Lexicon, compile_lexicon
-from tallyflow.llm.tables import share_file, slices
+from tallyflow.llm.tables import share_file, slices, stored
 
 # The published split pattern of byte-level BPE: words with one leading space, numbers, marks, spaces.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEXICON_WORDS = 65_536
 CACHED_WORDS = 300_000
+NO_RANK = 1 << 40      # of pairs that aren't merged
 BLOCK = 2_000_000      # characters encoded at a time
 
 
@@ -51,6 +52,11 @@ class Vocabulary:
         for rank, pair in enumerate(data["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.merges.setdefault((ids[a], ids[b]), (rank, ids[a + b]))
+        # The same merges as sorted arrays: pair, rank; and the new id by rank.
+        pairs = np.array([(a << 32 | b, rank, new) for (a, b), (rank, new) in self.merges.items()], np.int64).reshape(-1, 3)
+        self.pairs, self.ranks = pairs[np.argsort(pairs[:, 0])].T[:2]
+        self.merged = np.zeros(len(data["model"]["merges"]), np.int64)
+        self.merged[pairs[:, 1]] = pairs[:, 2]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         size = max(*ids.values(), *self.special.values(), 0) + 1
         self.tokens = [b""] * size
@@ -78,6 +84,45 @@ class Vocabulary:
             if at < len(ranks):
                 ranks[at] = merges.get((ids[at], ids[at + 1]))
 
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """``merge`` of many words as little-endian unsigned 32-bit integers; short words take their steps together."""
+        result = [array("I", self.merge(w)).tobytes() if len(w) > 100 or not w else b"" for w in words]
+        short = [i for i, w in enumerate(words) if 0 < len(w) <= 100]
+        if not short:
+            return result
+        ids = np.array(self.single)[np.frombuffer(b"".join(words[i] for i in short), np.uint8)]
+        word = np.repeat(np.arange(len(short)), [len(words[i]) for i in short])
+        ranks = self._pair_ranks(ids, word, np.arange(len(ids)))
+        while True:
+            # One step: in every word the pair of lowest rank is merged, the leftmost if there are several.
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            best = np.minimum.reduceat(ranks, starts)[word]
+            at = np.flatnonzero((ranks == best) & (ranks < NO_RANK))
+            if not len(at):
+                break
+            at = at[np.r_[True, word[at[1:]] != word[at[:-1]]]]
+            ids[at] = self.merged[ranks[at]]
+            left = np.ones(len(ids), bool)
+            left[at + 1] = False
+            at -= np.arange(len(at))
+            ids, word, ranks = ids[left], word[left], ranks[left]
+            for near in (at, at[at > 0] - 1):
+                ranks[near] = self._pair_ranks(ids, word, near)
+        data, ends = ids.astype("<u4").tobytes(), np.append(starts, len(ids)) * 4
+        for i, a, b in zip(short, ends[:-1].tolist(), ends[1:].tolist()):
+            result[i] = data[a:b]
+        return result
+
+    def _pair_ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pair that starts at each place, ``NO_RANK`` if it isn't merged or ends the word."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pairs = ids[at] << 32 | ids[after]
+        found = np.minimum(np.searchsorted(self.pairs, pairs), max(len(self.pairs) - 1, 0))
+        known = (after > at) & (word[at] == word[after])
+        if not len(self.pairs):
+            return np.full(len(at), NO_RANK)
+        return np.where(known & (self.pairs[found] == pairs), self.ranks[found], NO_RANK)
+
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same for very long words, in n log n steps."""
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
@@ -122,8 +167,9 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         raw = [w.encode() for w in words]
         known = self.lexicon.find(raw) if self.lexicon else [None] * len(raw)
-        for word, data, ids in zip(words, raw, known):
-            self.words[word] = array("I", self.vocabulary.merge(data) if ids is None else ids.tolist()).tobytes()
+        unseen = iter(self.vocabulary.merge_all([data for data, ids in zip(raw, known) if ids is None]))
+        for word, ids in zip(words, known):
+            self.words[word] = next(unseen) if ids is None else ids.astype("<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -167,10 +213,24 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent white-space words of all documents, ties in order of text."""
+    """The most frequent white-space words of all documents: at most ``limit``, equally frequent ones all or none.
+
+    A small table of frequencies tells from which count on words are fetched, so the
+    driver gets no more words than it keeps, however many tasks counted them.
+    """
     words = docs.select(F.explode(F.split(F.col("text").cast("string"), r"[ \n]")).alias("word"))
-    return [r[0] for r in words.where(F.length("word").between(1, 40)).groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(limit).collect()]
+    counts = stored(words.where(F.length("word").between(1, 40)).groupBy("word").count().where("count > 1"), "word-counts")
+    # Counts are grouped in steps of a sixteenth of a doubling: some hundreds of rows at any size.
+    level = F.floor(F.log2("count") * 16)
+    least, total = None, 0
+    for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        total += r.words
+        if total > limit:
+            break
+        least = r.level
+    if least is None:
+        return []
+    return [r.word for r in counts.where(level >= least).select("word").toLocalIterator()]
 
 
 def encode_documents(docs: DataFrame, definition: str, with_text: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 A page is a row of tokens: words score one point, tags cost points. The
 contiguous run with the highest sum is the content. What each tag costs is
 learnt from pages that mark their content themselves with an ``article`` element.
+The element that holds the best run gives the whole text, its short parts too.
 """
 
 from __future__ import annotations
@@ -21,20 +22,24 @@ from tallyflow.llm.tables import utf8
 
 TRAINING_PAGES = 400
 PASSES = 8
+LONGEST = 100_000     # characters of a page that teaches
 
+# What isn't closed goes on to the end of the page, as in browsers, so every character is read once.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|title)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)", re.S | re.I)
 # Elements that are never part of an article's text, even inside it.
 ASIDE = frozenset(("nav", "aside", "footer", "form", "button", "select", "menu", "dialog"))
 # Words in a class, id or role that mark such a part.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|cookies?|consent|notice|promo\w*|sponsor\w*|sidebar|menu|nav\w*"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|footer|masthead|cookies?|consent|notice|promo\w*|sponsor\w*|sidebar|menu|nav\w*"
     r"|breadcrumbs?|comments?|replies|respond|share|sharing|social|related|newsletter|popup|modal)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset((
-    "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"))
+    "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
+    "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"))
+# Elements that hold blocks of text; a page's content is the whole of one of them.
+HOLDERS = frozenset(("article", "main", "section", "div", "td", "center", "body"))
 # Their ids name what the text is about, such as "related-work".
 TITLED = frozenset(("section", "h1", "h2", "h3", "h4", "h5", "h6"))
 EMPTY = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"))
@@ -55,7 +60,8 @@ def asides(page: list[tuple[str, str]], marked: list[tuple[int, int, str]]) -> l
     The content is the longest article, else the longest ``main``, else the page.
     What holds it, or more than half of its words, is a wrapper, whatever its name.
     """
-    if all(name in ("article", "main") for _, _, name in marked):
+    own = [(a, b) for a, b, name in marked if name in ("article", "main")]
+    if len(own) == len(marked):
         return []
     words = [0, *accumulate(0 if tag else len(text.split()) for tag, text in page)]
     low, high = 0, len(page)
@@ -68,6 +74,8 @@ def asides(page: list[tuple[str, str]], marked: list[tuple[int, int, str]]) -> l
     for a, b, name in sorted(marked, key=lambda x: (x[0], -x[1])):
         if name in ("article", "main") or out and a < out[-1][1]:
             continue
+        if name == "header" and any(x <= a and b <= y for x, y in own):
+            continue                                # an article's own head, not the site's
         most = low <= a and b <= high and 2 * (words[b] - words[a]) > words[high] - words[low]
         holds = a < low and high <= b
         if not holds and not (most and (name == "form" or name not in ASIDE)):
@@ -111,7 +119,7 @@ def tokens(html: str) -> list[tuple[str, str]]:
             if name == "p" and "p" in inside:       # a paragraph ends where the next one starts
                 close(len(inside) - 1 - inside[::-1].index("p"), len(out))
             inside.append(name)
-            places.append(len(out) if name in ("article", "main") or is_aside(name, m[4]) else -1)
+            places.append(len(out) if name in ("article", "main", "header") or is_aside(name, m[4]) else -1)
         out.append((name, ""))
     if start < len(html):
         out.append(("", html[start:]))
@@ -139,6 +147,42 @@ def scores(page: list[tuple[str, str]], costs: dict[str, float]) -> list[float]:
     return [len(text.split()) if not tag else -costs.get(tag, 1.0) for tag, text in page]
 
 
+def content_scores(page: list[tuple[str, str]], costs: dict[str, float]) -> list[float]:
+    """The scores, with words counted only inside ``article`` elements, or else ``main`` ones, if the page has any."""
+    values, tags = scores(page, costs), {tag for tag, _ in page}
+    for kind in ("article", "main"):
+        if kind in tags:
+            depth = 0
+            for i, (tag, _) in enumerate(page):
+                depth += (tag == kind) - (tag == "/" + kind and depth > 0)
+                if not tag and not depth:
+                    values[i] = 0
+            break
+    return values
+
+
+def holder(page: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]:
+    """What lies in the element that holds a run: its innermost article, else ``main``, else the innermost holder."""
+    texts = [i for i in range(start, end) if not page[i][0] and page[i][1].strip()]
+    if not texts:
+        return start, end
+    around, inside = [], []
+    for i, (tag, _) in enumerate([*page, ("/", "")]):
+        if tag in HOLDERS:
+            inside.append((i, tag))
+        elif tag == "/" or tag[1:] in HOLDERS and any(name == tag[1:] for _, name in inside):
+            name = None
+            while inside and name != tag[1:]:
+                first, name = inside.pop()
+                if first < texts[0] and texts[-1] < i:
+                    around.append((first + 1, i, name))
+    for kind in ("article", "main"):
+        for a, b, name in around:
+            if name == kind:
+                return a, b
+    return around[0][:2] if around else (0, len(page))
+
+
 def learn_costs(pages: list[str], passes: int = PASSES) -> dict[str, float]:
     """What each tag costs, so that the best run of every page is its article.
 
@@ -177,9 +221,9 @@ def learn_costs(pages: list[str], passes: int = PASSES) -> dict[str, float]:
 
 
 def main_text(html: str, costs: dict[str, float]) -> str:
-    """The blocks of the best run, one per line, white space within a block made one space."""
+    """The blocks of the element around the best run, one per line, white space within a block made one space."""
     page = tokens(html)
-    start, end = best_run(scores(page, costs))
+    start, end = holder(page, *best_run(content_scores(page, costs)))
     blocks, parts = [], []
     for tag, text in [*page[start:end], ("/end", "")]:
         if not tag:
@@ -198,12 +242,14 @@ def extract_pages(pages: DataFrame, size: int = TRAINING_PAGES) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``text`` (empty if the page has none) and ``n_chars``,
     one row per row of ``pages``. A null page counts as empty. The tags' costs are
-    learnt from ``size`` pages, drawn by a hash of their id.
+    learnt from ``size`` pages with an article and fewer than ``LONGEST`` characters, drawn by a hash of their id.
     """
     page_id, html = F.col("page_id").cast("bigint").alias("page_id"), F.col("html").cast("string").alias("html")
-    drawn = (pages.where(F.col("html").contains("<article") & (F.length("html") < 100_000))
-             .select(F.xxhash64("page_id").alias("h"), html).orderBy("h", "html").limit(size).select("html"))
-    costs = learn_costs([r[0] for r in drawn.collect()])
+    taught = pages.where(F.col("html").contains("<article") & (F.length("html") < LONGEST)).select(F.xxhash64("page_id").alias("h"), html)
+    # The smallest hashes are found first; only their pages are then fetched.
+    last = taught.select("h").orderBy("h").limit(size).agg(F.max("h")).first()[0]
+    drawn = [] if last is None else taught.where(F.col("h") <= last).orderBy("h", "html").limit(size).collect()
+    costs = learn_costs([r.html for r in drawn])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.llm import (bpe, collocations, decontamination, filter_audit, licenses, packing, page_text, passages,
                            quality_rules, quality_votes, repeats, simhash, toxicity)
@@ -63,8 +64,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur more than once."""
-    return repeats.drop_repeats(read_table(spark, folder, "documents")).drop("kept")
+    """What is left of every document without strings of 400 bytes that occur more than once, also as ``text``.
+
+    A removed string may begin or end within a letter; what remains of that letter shows as U+FFFD.
+    """
+    left = repeats.drop_repeats(read_table(spark, folder, "documents"))
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

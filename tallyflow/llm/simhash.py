@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.components import connected_components
@@ -50,15 +50,20 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed bigint), one row per row of ``docs``."""
+    """``doc_id``, ``fp`` (the fingerprint as a signed bigint) and ``text_hash``, one row per row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in utf8(batch["text"])], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64)), batch["text_hash"]],
+                                             names=["doc_id", "fp", "text_hash"])
 
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id bigint, fp bigint"))
+    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), text_hash().alias("text_hash"))
+            .mapInArrow(run, "doc_id bigint, fp bigint, text_hash bigint"))
+
+
+def text_hash() -> Column:
+    """Tells texts stored under one id apart."""
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 class Tree:
@@ -161,9 +166,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """The group of near duplicates each document belongs to.
 
     Takes any table with ``doc_id`` and ``text``; other columns are ignored.
-    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
+    Returns ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``,
     the smallest document id reachable over links of at most ``max_bits``
-    differing bits. Every row of ``docs`` gives one row, repeated rows too. Null
+    differing bits, and ``text_hash``. Every row of ``docs`` gives one row, repeated rows too. Null
     and empty texts have fingerprint zero and link like any other. A null
     ``doc_id`` stays null and never names a group, unless no other id is in it.
 
@@ -205,17 +210,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     named = (points.join(groups, points["first"] == groups["node"], "left")
              .select("fp", F.coalesce("component", "first").alias("component_id")))
     return (marks.join(named, "fp", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"))
 
 
 def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` without its near duplicates: of each group the smallest ``doc_id`` stays.
 
-    A document stored twice under one id stays once. Rows without an id stay.
+    A document stored twice under one id stays once. Different texts under one id are
+    different documents. Rows without an id stay.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    turn = free_name(docs, "turn")
-    kept = docs.join(extra, "doc_id", "left_anti").withColumn(
-        turn, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(1))))
-    return kept.where((F.col(turn) == 1) | F.col("doc_id").isNull()).select(*docs.columns)
+    mark, turn = free_name(docs, "text_hash"), free_name(docs, "turn")
+    extra = groups.where("doc_id <> component_id").select("doc_id", F.col("text_hash").alias(mark)).distinct()
+    kept = docs.where(F.col("doc_id").isNotNull()).withColumn(mark, text_hash()).join(extra, ["doc_id", mark], "left_anti")
+    kept = kept.withColumn(turn, F.row_number().over(Window.partitionBy("doc_id", mark).orderBy(F.lit(1))))
+    return (kept.where(F.col(turn) == 1).select(*docs.columns)
+            .unionByName(docs.where(F.col("doc_id").isNull())))

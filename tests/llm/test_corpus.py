@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -83,6 +84,15 @@ def test_one_document_of_each_group_stays(docs):
     assert ids.count(0) == 1 and 1 not in ids and ids.count(5) == 1 and 13 not in ids and None in ids
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(7, prose(40, 60)), (7, prose(41, 60)), (7, prose(40, 60)), (8, prose(41, 60)), (3, prose(42, 60)), (9, prose(42, 60)),
+            (9, prose(43, 60)), (None, prose(42, 60)), (None, prose(42, 60))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS text_hash", "2 AS turn")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one(docs).collect()]
+    want = [rows[0], rows[1], rows[4], rows[6], rows[7], rows[8]]
+    assert sorted(kept, key=str) == sorted(want, key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
@@ -240,6 +250,41 @@ def test_wrappers_around_a_page_are_content(before, after, element):
         assert page_text.main_text(f"<html><body>{body}</body></html>", {}) == want
 
 
+LONG = "The town grew along the river and its people built mills and bridges there for many years"
+
+
+@pytest.mark.parametrize("body, want", [
+    # All of an article belongs to it, however short its parts are.
+    (f"<article><p>{LONG}</p><ul><li>Apples</li><li>Pears</li></ul></article>", f"{LONG}\nApples\nPears"),
+    (f"<article><h2>Prices</h2><table><tr><td>1</td><td>2</td></tr></table><p>{LONG}</p></article>", f"Prices\n1\n2\n{LONG}"),
+    (f"<article><header><h1>A title</h1></header><p>{LONG}</p></article>", f"A title\n{LONG}"),
+    (f"<header><a>Home</a> <b>The Daily</b></header><div><p>{LONG}</p><p>More</p></div>", f"{LONG}\nMore"),
+    (f"<div><p>{LONG}</p><p>More</p></div><div class='page-footer'><p>{LONG}</p></div>", f"{LONG}\nMore"),
+    (f"<article><p>A short one</p></article><div><p>{LONG}</p></div>", "A short one"),
+    ("<article><p>A <label>word</label> and <ruby>sign<rt>x</rt></ruby> inside</p></article>", "A word and signx inside"),
+])
+def test_whole_articles_are_extracted(body, want):
+    usual = f"<html><body><nav><a>Home</a></nav><article><h1>One</h1><p>{LONG}</p></article><footer>End</footer></body></html>"
+    for costs in ({}, page_text.learn_costs([usual] * 3)):
+        assert page_text.main_text(f"<html><body>{body}</body></html>", costs) == want
+
+
+@pytest.mark.parametrize("part", ["<", "<a ", "a <b ", "<a '", '<a b="', "<!", "<!--", "<script ", "</", "<p>", "<a href=x>"])
+def test_long_broken_pages_take_little_time(part):
+    start = time.process_time()
+    page_text.main_text(part * (400_000 // len(part)), {})
+    assert time.process_time() - start < 5
+
+
+def test_pages_table(spark):
+    page = f"<html><body><nav>Home</nav><article><p>{LONG}</p></article></body></html>"
+    rows = [(1, "u", page), (1, "u", page), (2, None, None), (None, "v", ""), (3, "w", "<nav>only</nav>")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "'x' AS text", "1 AS n_chars")
+    got = sorted(map(tuple, page_text.extract_pages(pages).collect()), key=str)
+    assert got == sorted([(1, "u", LONG, len(LONG))] * 2 + [(2, None, "", 0), (None, "v", "", 0), (3, "w", "", 0)], key=str)
+    assert page_text.extract_pages(pages.limit(0)).collect() == []
+
+
 def test_long_comments_beside_an_article_are_no_content():
     page = f"<article><p>Some text</p></article><div id='comments'><p>{prose(31, 200)}</p></div>"
     assert page_text.main_text(page, {}) == "Some text"
