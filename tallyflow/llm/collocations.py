@@ -25,8 +25,9 @@ LONGEST = 4            # words of a phrase
 LEAST = 30             # occurrences of a phrase
 SHARE = 80             # per cent of a phrase's occurrences that make a longer one replace it
 TOP = 2_000            # phrases returned for each language
-BLOCK = 1_000_000      # words counted together in a task
-ROWS = 100_000         # phrases sent at a time
+BLOCK = 300_000        # words counted together in a task
+TEXTS = 500            # texts taken from a batch at a time
+ROWS = 50_000          # phrases sent at a time
 SLOTS = 1 << 25        # bits of the filter of frequent pairs
 SEED = 42              # of Spark's xxhash64
 
@@ -124,8 +125,8 @@ def count_phrases(docs: DataFrame, lengths: range, frequent: np.ndarray | None =
             counters.clear()
 
         size = 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
+        for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS)):
+            for lang, text in zip(part["lang"].to_pylist(), utf8(part["text"])):
                 size += counters[lang].add(text)
                 if size >= BLOCK:
                     yield from counted()
