@@ -3,9 +3,7 @@
 A running total "over all earlier rows in arrival order" is naturally a window
 ordered over the whole input, and Spark runs an un-partitioned (or one-key)
 window in a single task. Here the order is cut instead into contiguous blocks
-of about equal size with ``repartitionByRange`` (which samples the order
-columns, so a hot key or a hot instant is split like any other range), and
-each prefix is computed in two levels:
+of about equal size, and each prefix is computed in two levels:
 
 1. inside a block, with an ordinary window partitioned by (block, key);
 2. across blocks, from one partial result per (block, key), whose prefix over
@@ -17,17 +15,17 @@ offsets grows with the data and cannot be broadcast safely. Both sides of the
 union are hash-partitioned on the block id, so the union keeps that
 partitioning and the final windows run without another exchange.
 
-Block ids come from ``spark_partition_id()`` after the range exchange, and
-Spark's range sampler may pick other bounds each time the exchange is
-planned anew. So the blocked rows are computed once and written as a Parquet
-table into the shared work folder (a lineage cut, like a checkpoint, but
-columnar); every branch then reads the same blocks, and a lost executor
-re-reads the table rather than recomputing from the source. Rows are hashed
-by block after that, once, where the windows need it.
-
-Cost: one range exchange, one columnar write and read, and one hash exchange
-of the input, plus small exchanges of per-block partials. No task ever holds
-more than one block.
+The blocks' bounds are quantiles of the order columns, estimated once from a
+sample of bounded size (so a hot key or a hot instant is split like any other
+range) and then written into the plan as constants. A row's block is therefore
+a function of the row alone: every branch, retry and recomputation finds the
+same one, and nothing has to be stored to keep them in step. How well the
+bounds divide the rows affects only the balance of the tasks, never a result.
+
+Cost: a count and a sampled read of the order columns, one hash exchange of the
+input, and small exchanges of per-block partials. Each branch reads the input
+again, with its own columns only, so callers whose input is costly to compute
+write it to a table first. No task ever holds more than one block.
 """
 
 from __future__ import annotations
@@ -36,25 +34,54 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tallyflow.session import default_blocks, fresh_path
+from tallyflow.session import default_blocks
 
 BLOCK = "_block"
 ROW_KIND = "_row_kind"  # 0 = marker carrying earlier blocks' result, 1 = data row
 TIE = "_tie"
+# Below this many rows a block isn't worth a task of its own.
+ROWS_PER_BLOCK = 50_000
+# Sampled rows per block: enough to keep most blocks within a fifth of the mean size.
+SAMPLED_PER_BLOCK = 100
 
 
-def split_blocks(df: DataFrame, order: Sequence[str | Column], blocks: int | None = None) -> DataFrame:
+def ordered_blocks(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Cut ``df`` into contiguous ranges of ``order``; adds the block id.
 
-    Rows equal in every order column always land in the same block. Block ids
-    increase with the order. Without ``blocks`` the ranges are sized by
-    adaptive execution, which merges neighbouring ranges up to its target
-    partition size (merged neighbours are still contiguous), so small input
-    makes few blocks and large input many.
+    Rows equal in every order column always share a block, and block ids
+    increase with the order (ascending, nulls first). Without ``blocks`` small
+    input makes few blocks and large input as many as there are shuffle partitions.
     """
-    ranged = df.repartitionByRange(blocks, *order) if blocks else df.repartitionByRange(*order)
-    return ranged.withColumn(BLOCK, F.spark_partition_id())
+    rows = df.count()
+    n = blocks or min(default_blocks(df.sparkSession), -(-rows // ROWS_PER_BLOCK))
+    if n <= 1 or not rows:
+        return df.withColumn(BLOCK, F.lit(0))
+    # Times as whole microseconds, so that the bounds stay exact as text.
+    place = F.struct(*[
+        (F.unix_micros(c) if isinstance(df.schema[c].dataType, TimestampType) else F.col(c)).alias(f"c{i}")
+        for i, c in enumerate(order)])
+    bounds = _quantiles(df.select(place.alias("place")), n, SAMPLED_PER_BLOCK * n / rows)
+    # Binary search for the number of bounds at or below the row, in halving steps.
+    steps = F.lit([2 ** i for i in reversed(range(n.bit_length()))])
+    block = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= place, at + step)
+                        .otherwise(at))
+    return df.withColumn(BLOCK, block)
+
+
+def _quantiles(places: DataFrame, n: int, share: float) -> Column:
+    """The ``n - 1`` values that cut ``places`` into ``n`` about equal parts, as a constant array.
+
+    A random ``share`` of the rows is sorted in one task; the caller bounds its size.
+    """
+    sample = places.where(F.rand() < share).agg(F.sort_array(F.collect_list("place")).alias("sample"))
+    cuts = sample.select(F.array_compact(F.transform(
+        F.sequence(F.lit(1), F.lit(n - 1)),
+        lambda i: F.get("sample", F.floor(i * F.size("sample") / n).cast("int")))).alias("cuts"))
+    text = cuts.select(F.to_json("cuts")).first()[0]
+    # Sorted again once read back: whatever the text may have changed, a row gets one block in order.
+    return F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType))
 
 
 def colocate(df: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -63,20 +90,6 @@ def colocate(df: DataFrame, blocks: int | None = None) -> DataFrame:
     return df.repartition(n, BLOCK)
 
 
-def ordered_blocks(df: DataFrame, order: Sequence[str | Column],
-                   blocks: int | None = None) -> DataFrame:
-    """Blocked rows, computed once: split by ``order`` into contiguous blocks.
-
-    The rows are written once as a Parquet table in the session's shared work
-    folder and read back, so all later uses see the same block of every row
-    (and a lost executor re-reads the table instead of recomputing it).
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, "blocks")
-    split_blocks(df, order, blocks).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _null_of(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast(df.schema[name].dataType).alias(name)
 
