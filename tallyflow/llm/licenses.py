@@ -14,28 +14,31 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.quality_rules import let
 
-# Id and wording of each known sentence, as the licences state them.
+# Id and wording of each known sentence, as the licences state them. A word ``*`` stands for any words, or
+# none, such as the holder's name. At most one in a sentence, so that matching takes linear time.
 SENTENCES = (
     ("mit-name", "Released under the MIT License"),
     ("mit-name", "Licensed under the MIT License"),
-    ("mit-name", "This project is licensed under the MIT License"),
-    ("mit-name", "SPDX-License-Identifier: MIT"),
+    ("mit-name", "This * is licensed under the MIT License"),
     ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
     ("mit-notice", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
     ("apache-name", "Licensed under the Apache License, Version 2.0"),
     ("apache-name", "Licensed under the Apache License, Version 2.0 (the \"License\")"),
-    ("apache-name", "SPDX-License-Identifier: Apache-2.0"),
+    ("apache-name", "This * is licensed under the Apache License, Version 2.0"),
     ("apache-use", "you may not use this file except in compliance with the License"),
     ("gpl3-name", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl3-name", "Licensed under the GNU General Public License, version 3"),
-    ("gpl3-name", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("gpl3-name", "SPDX-License-Identifier: GPL-3.0-or-later"),
     ("gpl-terms", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("gpl2-terms", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version"),
+    ("lgpl21-terms", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version"),
+    ("lgpl3-terms", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("agpl3-terms", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("zlib-grant", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"),
     ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
     ("bsd-binary", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"),
-    ("bsd-names", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-names", "* nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-names", "The name of * may not be used to endorse or promote products derived from this software without specific prior written permission"),
     ("isc-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("mpl-terms", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc-name", "Licensed under CC BY-NC 4.0"),
@@ -46,6 +49,14 @@ SENTENCES = (
     ("cc-by-sa-name", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
 
+# Licences that an SPDX line may name, also with "-only", "-or-later" or "+" after the name.
+SPDX_NAMES = (
+    "0BSD", "AGPL-3.0", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0",
+    "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "CDDL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "GPL-2.0", "GPL-3.0",
+    "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "OFL-1.1", "PostgreSQL", "Unlicense", "Zlib",
+)
+SPDX_LINE = "spdx license identifier"
+
 # Licence and the sentences that state it, in this order; others may stand between them.
 RULES = (
     ("MIT", ("mit-name",)),
@@ -54,6 +65,10 @@ RULES = (
     ("GPL-3.0", ("gpl3-name",)),
     ("GPL-3.0", ("gpl-terms",)),
     ("GPL-2.0", ("gpl2-terms",)),
+    ("LGPL-2.1", ("lgpl21-terms",)),
+    ("LGPL-3.0", ("lgpl3-terms",)),
+    ("AGPL-3.0", ("agpl3-terms",)),
+    ("Zlib", ("zlib-grant",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
@@ -61,6 +76,7 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
     ("CC-BY-4.0", ("cc-by-name",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
+    *((name, (f"spdx-{name}",)) for name in SPDX_NAMES),
 )
 # A licence whose rule holds makes the rules of these licences void: its text contains theirs.
 REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
@@ -76,15 +92,30 @@ def normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def plain(text: str) -> str:
+    """As ``normal``, for a known wording."""
+    return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+
+
+def spdx_parts(expression: Column) -> Column:
+    """The licences a normalised SPDX expression names, each as a sentence; exceptions after "with" are left out."""
+    names = F.split(F.regexp_replace(expression, r" with .*?(?= and | or |$)", ""), r" (?:and|or(?! later)) ")
+    return F.transform(names, lambda name: F.concat(F.lit(f"{SPDX_LINE} "), name))
+
+
 def sentence_ids(text: Column) -> Column:
     """Ids of the known sentences of a text, in order, for sentences that may run over several lines.
 
     A known sentence with a mark inside is cut there like the text, so the pieces that follow its first are joined again.
     """
-    wordings, heads = {}, {}
+    wordings = {f"{SPDX_LINE} {plain(name + end)}": f"spdx-{name}" for name in SPDX_NAMES for end in ("", "-only", "-or-later")}
+    heads, patterns = {}, []
     for i, sentence in SENTENCES:
-        pieces = [" ".join("".join(c if c.isalnum() else " " for c in s.lower()).split()) for s in re.split(ENDS, sentence)]
-        pieces = [s for s in pieces if s]
+        if "*" in sentence:
+            before, after = (plain(part) for part in sentence.split("*"))
+            patterns.append((f"^{before + ' ' if before else ''}(?:.* )?{after}$", i))
+            continue
+        pieces = [piece for piece in map(plain, re.split(ENDS, sentence)) if piece]
         wordings[" ".join(pieces)] = i
         if len(pieces) > 1:
             heads.setdefault(len(pieces), set()).add(pieces[0])
@@ -92,13 +123,19 @@ def sentence_ids(text: Column) -> Column:
 
     def whole(pieces: Column) -> Column:
         def joined(s: Column, i: Column) -> Column:
+            after_spdx = F.get(pieces, i - 1) == SPDX_LINE
+            sentence = s
             for size, first in heads.items():
-                s = F.when(s.isin(*sorted(first)), F.array_join(F.slice(pieces, i + 1, F.lit(size)), " ")).otherwise(s)
-            return s
-        return F.transform(pieces, joined)
+                sentence = F.when(s.isin(*sorted(first)), F.array_join(F.slice(pieces, i + 1, F.lit(size)), " ")).otherwise(sentence)
+            return F.when(after_spdx, spdx_parts(s)).otherwise(F.array(sentence))
+        return F.flatten(F.transform(pieces, joined))
+
+    def id_of(s: Column) -> Column:
+        return F.coalesce(F.try_element_at(ids, s), *[F.when(s.rlike(pattern), F.lit(i)) for pattern, i in patterns])
 
-    found = F.filter(let(F.transform(F.split(text, ENDS), normal), whole), lambda s: s.isin(*wordings))
-    return F.transform(found, lambda s: F.element_at(ids, s))
+    known = "|".join(pattern for pattern, _ in patterns)
+    found = F.filter(let(F.transform(F.split(text, ENDS), normal), whole), lambda s: s.isin(*wordings) | s.rlike(known))
+    return F.transform(found, id_of)
 
 
 def matches(ids: Column) -> Column:
@@ -106,7 +143,7 @@ def matches(ids: Column) -> Column:
     line = F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))
     held = {}
     for name, sentences in RULES:
-        test = line.rlike(".*".join(f" {s} " for s in sentences))
+        test = line.rlike(".*".join(f" {re.escape(s)} " for s in sentences))
         held[name] = held[name] | test if name in held else test
     for name, other in REPLACES.items():
         held[other] = held[other] & ~held[name]

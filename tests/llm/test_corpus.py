@@ -196,6 +196,32 @@ def test_licences(spark):
     assert got == {i: [want] if want else [] for i, _, want in rows}
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+   following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+   following disclaimer in the documentation and/or other materials provided with the distribution."""
+
+
+def test_licences_with_names_and_expressions(spark):
+    end = "may be used to endorse or promote products\nderived from this software without specific prior written permission."
+    rows = [(BSD, ["BSD-2-Clause"]),
+            *[(f"{BSD}\n3. Neither the name of {holder} nor the names of its contributors {end}", ["BSD-3-Clause"])
+              for holder in ("the copyright holder", "Example Inc.", "the University of\n   Somewhere", "A. B. Cee & Sons, Ltd.")],
+            ("// SPDX-License-Identifier: GPL-2.0-only\nint x;", ["GPL-2.0"]),
+            ("# SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache-2.0", "MIT"]),
+            ("/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 AND ISC */", ["GPL-2.0", "ISC"]),
+            ("SPDX-License-Identifier: LGPL-2.1+\nmore words", ["LGPL-2.1"]),
+            ("SPDX-License-Identifier: Unheard-1.0", []), ("MIT or Apache-2.0 is a licence choice", []),
+            ("This library is licensed under the MIT license.", ["MIT"]),
+            ("This library is not licensed under the MIT license.", []),
+            ("permission nor the names of " * 40_000, [])]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(frame).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(rows)}
+
+
 def test_every_known_sentence_is_found(spark):
     rows = [(i, f"Some words before.\n// {text}\nand after") for i, (_, text) in enumerate(licenses.SENTENCES)]
     rows.append((len(rows), "subject to the terms of the Mozilla Public License, v. 1.1. SPDX-License-Identifier: none"))
