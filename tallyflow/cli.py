@@ -110,9 +110,15 @@ def run_stream(args) -> None:
                else CatalogToFilesJob(spark, args.out))
         job.start(records, checkpoint, trigger).awaitTermination()
         return
+    if args.job == "publish" and args.lines:
+        job = EventPublishJob(spark, args.state, args.topic, args.brokers, value="value", timestamp=None)
+        job.start(spark.readStream.text(args.lines), checkpoint, trigger).awaitTermination()
+        return
     source = stream_table(spark, args.tables, "production_events", EVENTS, args.files_per_batch)
     if args.job == "window_job":
         job = EventTimeWindowJob(spark, args.state, ["line_id"], streams.WINDOW_MS)
+        if args.from_start:
+            job.count_from_start()
         job.start(source, checkpoint, trigger).awaitTermination()
         if args.until_done:
             job.close_all(source)
@@ -145,6 +151,9 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--brokers", help="Kafka bootstrap servers to read from or publish to")
     stream.add_argument("--group", default="tallyflow-ingest", help="consumer group")
     stream.add_argument("--topic", default="plant.events", help="topic that publish writes to")
+    stream.add_argument("--lines", help="folder of text files whose lines publish sends, instead of events")
+    stream.add_argument("--from-start", action="store_true",
+                        help="count the windows of window_job from the moment the job first started")
     stream.add_argument("--url", help="JDBC URL of the database that sql_job appends to")
     stream.add_argument("--table", default="OUTPUTS", help="table that sql_job appends to")
     stream.add_argument("--user", help="database user of sql_job")

@@ -131,10 +131,12 @@ def late_totals(marked: DataFrame, keys: Sequence[str], value: str = "qty") -> D
                  F.sum(F.col(value).cast("bigint")).alias("late_qty")))
 
 
-def window_report_lines(totals: DataFrame, key: str = "line_id") -> DataFrame:
-    """The window job's report line per emitted window."""
+def window_report_lines(totals: DataFrame, *keys: str) -> DataFrame:
+    """The window job's report line per emitted window; several keys are separated by slashes."""
+    keys = keys or ("line_id",)
+
     def text(c):
         return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 
-    line = F.concat(F.lit("[Result]Line: "), text(key), F.lit(", Count: "), text("total"))
-    return totals.select("window_start", key, line.alias("text"))
+    line = F.concat(F.lit("[Result]Line: "), F.concat_ws("/", *map(text, keys)), F.lit(", Count: "), text("total"))
+    return totals.select("window_start", *keys, line.alias("text"))

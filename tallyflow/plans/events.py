@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import running, totals, windows
 from tallyflow.session import fresh_path
-from tallyflow.sinks.files import read_report, write_report
+from tallyflow.sinks.files import write_report, write_table
 from tallyflow.sources.events import read_events
 from tallyflow.sources.tables import table_path
 
@@ -337,21 +337,26 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return running.report_lines(running.running_totals(src, keyings))
 
 
+def _reported(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    """``lines`` once their text stands in a report of text files.
+
+    The lines are computed once, into a table that also keeps the columns telling what each is about.
+    """
+    root = fresh_path(spark, name)
+    write_table(lines, f"{root}/lines")
+    kept = spark.read.schema(lines.schema).parquet(f"{root}/lines")
+    write_report(kept, f"{root}/report")
+    return kept
+
 
 def window_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The window report written as text files, and read back."""
-    lines = window_report_lines(spark, folder)
-    out = fresh_path(spark, "window-report")
-    write_report(lines, out)
-    return read_report(spark, out, lines.schema)
+    """The window report written as text files; returns its lines with their windows."""
+    return _reported(spark, window_report_lines(spark, folder), "window-report")
 
 
 def sink_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The plant job's per-event report written as text files, and read back."""
-    lines = report_lines(spark, folder)
-    out = fresh_path(spark, "totals-report")
-    write_report(lines, out)
-    return read_report(spark, out, lines.schema)
+    """The plant job's per-event report written as text files; returns its lines with their events."""
+    return _reported(spark, report_lines(spark, folder), "totals-report")
 
 
 WINDOW_REPORT_SQL = WINDOW_REPORT_LINES_SQL

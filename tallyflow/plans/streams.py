@@ -110,14 +110,13 @@ def window_repair_job(spark: SparkSession, folder: str) -> DataFrame:
 def processing_time_window_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per line, 5-second windows of the recorded arrival clock, on a stream.
 
-    No row is late, so no watermark drops any: Spark keeps every window's sum
-    in its state store. A job left running for months should pass a
-    watermark on ``arrival_ts`` to ``native_window_totals`` so finished windows
-    leave the state; rows arrive in arrival order, so a short delay loses none.
+    Rows are read in the order they arrived, so none is late, and a window
+    leaves Spark's state a minute after its end.
     """
     root = fresh_path(spark, "processing-time-window-job")
     tables = BatchTables(spark, root)
-    totals = sw.native_window_totals(event_stream(spark, folder), "arrival_ts", ["line_id"], "5 seconds")
+    totals = sw.native_window_totals(event_stream(spark, folder), "arrival_ts", ["line_id"], "5 seconds",
+                                     watermark="1 minute")
     _run(sw.run_changelog(totals, tables, "updates", f"{root}/_checkpoint", UNTIL_DONE,
                           report_key="line_id"))
     return latest_rows(tables.all_versions("updates", totals.schema),

@@ -42,12 +42,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str, mode: str = "append") -> None:
-    """Write report lines (and the columns that identify them) as text files."""
-    write_csv(lines, path, mode)
-
-
-def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_csv(spark, path, schema)
+    """Write the column ``text`` of ``lines`` as plain text files, one report line each."""
+    lines.select("text").write.mode(mode).text(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.schemas import EVENTS
-from tallyflow.sinks.files import read_csv, write_csv
+from tallyflow.sinks.files import read_csv, write_csv, write_report
 from tallyflow.sinks.jdbc import append_jdbc, read_jdbc
 from tallyflow.sinks.topics import message_json, publish
 from tallyflow.sources.events import SchemaMismatch, read_events
@@ -67,3 +67,10 @@ def test_topic_round_trip(spark, scratch):
     assert got == sorted(['{"productId":"P1","count":3}', '{"productId":null,"count":null}',
                           '{"productId":"产品1","count":-1}'])
     assert all(r.key is None for r in back.collect())
+
+
+def test_report_is_plain_text(spark, scratch):
+    out = os.path.join(scratch, "report")
+    lines = ['[Total] Count :3', '[Result]Line: "a", b, Count: 1', " padded "]
+    write_report(spark.createDataFrame(list(enumerate(lines)), "seq int, text string"), out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(lines)
