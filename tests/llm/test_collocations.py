@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import re
 from collections import Counter, defaultdict
 
+from tallyflow.llm import collocations as phrases
 from tallyflow.llm.collocations import collocations
 
 
@@ -61,3 +63,15 @@ def test_equals_plain_counting(spark):
 def test_no_texts(spark):
     assert found(spark, []) == {}
     assert found(spark, [(None, None), ("", "en")]) == {}
+
+
+def test_counted_blocks_are_let_go():
+    gc.disable()
+    try:
+        counter = phrases.Counter()
+        assert counter.add(b"one two, one") == 5
+        assert [c.tolist() for _, _, c in counter.phrases(range(1, 3), None)] == [[2, 1], [1]]
+        del counter
+        assert not [o for o in gc.get_objects() if isinstance(o, defaultdict) and o.get(b"two")]
+    finally:
+        gc.enable()
