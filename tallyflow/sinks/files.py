@@ -19,6 +19,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    # Text may hold line ends, so one task reads a file whole; large tables make more files, not larger ones.
+    "maxRecordsPerFile": "1000000",
 }
 
 

@@ -74,3 +74,9 @@ def test_report_is_plain_text(spark, scratch):
     lines = ['[Total] Count :3', '[Result]Line: "a", b, Count: 1', " padded "]
     write_report(spark.createDataFrame(list(enumerate(lines)), "seq int, text string"), out)
     assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(lines)
+
+
+def test_large_csv_output_is_cut_into_files(spark, scratch):
+    write_csv(spark.range(1_000_001).coalesce(1), f"{scratch}/csv")
+    back = read_csv(spark, f"{scratch}/csv", spark.range(1).schema)
+    assert back.count() == 1_000_001 and len(back.inputFiles()) == 2
