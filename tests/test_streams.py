@@ -1,6 +1,7 @@
 """Stream jobs equal their batch results, over several batches and across restarts."""
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallyflow.plans import events as E
 from tallyflow.plans import messages as M
 from tallyflow.plans import store as ST
 from tallyflow.plans import streams as S
-from tallyflow.schemas import STORE
+from tallyflow.schemas import EVENTS, STORE
 from tallyflow.session import fresh_path, path_exists, work_scope
 from tallyflow.streaming.totals import RunningTotalsJob
 from tallyflow.streaming.windows import EventTimeWindowJob
@@ -137,3 +138,19 @@ def test_scope_removes_only_its_own_folders(spark):
         inside = fresh_path(spark, "inside")
         spark.range(3).write.parquet(inside)
     assert path_exists(spark, outside) and not path_exists(spark, inside)
+
+
+def test_window_job_judges_each_batch_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            reads.add(len(part))
+            yield part
+
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    rows = [(i, at + timedelta(seconds=i % 7 * 4), at + timedelta(seconds=i), "P", "L", 1) for i in range(40)]
+    job = EventTimeWindowJob(spark, fresh_path(spark, "judged-once"), keep_late=True)
+    job.process(spark.createDataFrame(rows, EVENTS).mapInPandas(counted, EVENTS), 0)
+    # The count, the clock's two scans, the open windows, and the blocks' maxima beside the rows themselves.
+    assert reads.value <= 6 * len(rows)
