@@ -5,7 +5,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tallyflow.operators.blocks import gap_sessions, prefix_max_before, prefix_sums, sequential_ids
+from tallyflow.operators.blocks import BLOCK, gap_sessions, ordered_blocks, prefix_max_before, prefix_sums, sequential_ids
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -121,3 +121,10 @@ def test_prefix_min(spark, rows, blocks):
     for r in got:
         per_seq[r.seq].append(r.m)
     assert {s: sorted(v, key=str) for s, v in per_seq.items()} == {s: sorted(v, key=str) for s, v in want.items()}
+
+
+def test_blocks_are_found_by_compiled_code_only(spark):
+    cut = ordered_blocks(spark.range(1000).selectExpr("id div 3 AS t", "id AS seq"), ["t", "seq"], 5)
+    assert "lambda" not in cut._jdf.queryExecution().optimizedPlan().toString()
+    blocks = [r[BLOCK] for r in cut.orderBy("t", "seq").collect()]
+    assert blocks == sorted(blocks) and set(blocks) == set(range(5))
