@@ -154,3 +154,17 @@ def test_window_job_judges_each_batch_once(spark):
     job.process(spark.createDataFrame(rows, EVENTS).mapInPandas(counted, EVENTS), 0)
     # The count, the clock's two scans, the open windows, and the blocks' maxima beside the rows themselves.
     assert reads.value <= 6 * len(rows)
+
+
+def test_copy_of_the_row_that_closed_its_window_adds_to_it(spark):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    # An event in its window's last millisecond closes it; its copy comes with the next batch.
+    last = (2, at + timedelta(milliseconds=4_999), at + timedelta(seconds=5), "P", "L", 10)
+    parts = [[(1, at, at, "P", "L", 1), last], [last, (3, at + timedelta(seconds=7), at + timedelta(seconds=7), "P", "L", 5)]]
+    job = EventTimeWindowJob(spark, fresh_path(spark, "closing-copy"))
+    for i, rows in enumerate(parts):
+        batch = spark.createDataFrame(rows, EVENTS)
+        job.process(batch, i)
+    job.close_all(batch)
+    start = int(at.timestamp()) * 1000
+    assert {r.window_start - start: r.total for r in job.emitted(batch).collect()} == {0: 21, 5_000: 5}
