@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tallyflow.operators.blocks import prefix_sums, previous_row
 from tallyflow.operators.totals import first_copies
 from tallyflow.operators.windows import mark_late, with_event_ms
-from tallyflow.session import fresh_path
+from tallyflow.session import default_blocks, fresh_path
 from tallyflow.sinks.files import write_table
 
+# Events whose copies one task sorts out: about 400 MB of working memory.
+EVENTS_PER_TASK = 1_000_000
+# A product's events are judged in so many shares, since one product may have a third of them.
+SHARES = 32
 EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
@@ -64,11 +68,17 @@ def quarantine_quantities(log: DataFrame, path: str) -> tuple[DataFrame, DataFra
 
     Both are written in one pass, as partitions of the table ``path``, each event once.
     Returns the clean and the quarantined events with the bounds they were judged by.
+    The events are dealt to as many tasks as they need, so that a longer log doesn't make larger ones.
     """
-    unique = first_copies(log)
-    bounds = usual_quantities(unique).withColumnRenamed("product_id", "_product")
+    tasks = max(default_blocks(log.sparkSession), -(-log.count() // EVENTS_PER_TASK))
+    unique = first_copies(log.repartition(tasks, "seq"))
+    bounds = (usual_quantities(unique).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+              .select(F.struct("product_id", "share").alias("_key"), "lowest", "highest"))
     odd = F.coalesce(~F.col("qty").between(F.col("lowest"), F.col("highest")), F.lit(False))
-    judged = unique.join(bounds, F.col("product_id").eqNullSafe(F.col("_product")), "left").drop("_product")
+    share = F.pmod(F.hash("seq"), F.lit(SHARES)).alias("share")
+    # Both sides are dealt by one struct, in which a null product equals another.
+    judged = (unique.withColumn("_key", F.struct("product_id", share)).repartition(tasks, "_key")
+              .join(bounds.repartition(tasks, "_key"), "_key", "left").drop("_key"))
     judged = judged.withColumn("implausible", odd)
     judged.write.partitionBy("implausible").parquet(path)
     table = log.sparkSession.read.schema(judged.schema).parquet(path)

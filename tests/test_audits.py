@@ -54,3 +54,14 @@ def test_empty_log(spark, scratch):
     log = spark.createDataFrame([], EVENTS)
     assert A.line_stoppages(log).collect() == [] == A.id_spellings(log).collect()
     assert [(r.delay_ms, r.late_rows, r.late_qty) for r in A.watermark_delays(log, 5_000).collect()] == [(0, 0, None)] * 4
+
+
+def test_one_products_events_are_judged_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(A, "EVENTS_PER_TASK", 100, raising=False)
+    log = spark.range(1000).selectExpr("id AS seq", "timestamp_seconds(id) AS ts", "timestamp_seconds(id) AS arrival_ts",
+                                       "CAST(NULL AS STRING) AS product_id", "'L' AS line_id",
+                                       "CAST(if(id = 7, 900, id % 5) AS INT) AS qty")
+    clean, odd = A.quarantine_quantities(log, f"{scratch}/quantities")
+    assert [r.seq for r in odd.collect()] == [7] and clean.count() == 999
+    files = clean.groupBy("_metadata.file_path").count().collect()
+    assert max(r["count"] for r in files) <= 500
