@@ -168,3 +168,22 @@ def test_copy_of_the_row_that_closed_its_window_adds_to_it(spark):
     job.close_all(batch)
     start = int(at.timestamp()) * 1000
     assert {r.window_start - start: r.total for r in job.emitted(batch).collect()} == {0: 21, 5_000: 5}
+
+
+def test_windows_settled_once_for_several_batches(spark):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    # Made-up events, every fifth of them 9 s and every seventh 21 s behind its arrival, in batches of 10.
+    rows = [(i, at + timedelta(seconds=i - 9 * (i % 5 == 0) - 21 * (i % 7 == 0)), at + timedelta(seconds=i), "P", "L12"[:1 + i % 3],
+             None if i % 11 == 0 else i) for i in range(50)]
+    parts = [spark.createDataFrame(rows[i:i + 10], EVENTS) for i in range(0, 50, 10)]
+    found = []
+    for every in (1, 2):
+        root = fresh_path(spark, "settled")
+        for i, part in enumerate(parts):
+            # A new job each time: what a batch leaves must suffice for the next one.
+            job = EventTimeWindowJob(spark, root, keep_late=True, settle_every=every)
+            job.process(part, i)
+        assert job.tables.batch_ids("emitted") == list(range(every - 1, 5, every))
+        job.close_all(part)
+        found.append(canonical(job.repaired(part).collect()))
+    assert found[0] and found[0] == found[1]
