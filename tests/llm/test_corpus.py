@@ -176,6 +176,24 @@ def test_edited_passages_are_found(spark):
     assert len({r.doc_id for r in rows}) >= 196
 
 
+def test_stretch_of_one_word_is_compared_as_a_whole(spark):
+    # Made-up text that repeats one word, 300 times in one document and 100 times in the other.
+    texts = [" ".join((prose(31, 80), *["again"] * 100)), " ".join((prose(32, 20), *["again"] * 300, prose(33, 20)))]
+    value, here = passages.seeds(texts[1].encode())
+    own = [p for v, p in zip(value, here) if v == passages.seeds(b"again " * 5)[0][0]]
+    chains = passages.chains(np.array(own), np.full(len(own), 80))
+    groups = passages.together(chains)
+    assert len(chains) > 250 and len(groups) == 1 and sorted(groups[0]) == sorted(chains)
+    rows = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.start_word, r.n_words, r.first_doc_id) for r in rows] == [(1, 20, 300, 0)]
+
+
+def test_chains_far_apart_in_either_document_stay_apart():
+    near, far = [(0, 5, 0, 5)], [(100, 105, 5000, 5005)]
+    assert sorted(passages.together([near, far, [(9000, 9005, 10, 15)], [(120, 125, 90, 95)]]), key=str) == sorted(
+        [[near, [(120, 125, 90, 95)]], [far], [[(9000, 9005, 10, 15)]]], key=str)
+
+
 def test_leaked_items_are_found_whole(spark, docs):
     items = [prose(50 + i, 30) + ". " + prose(90 + i, 8) + "." for i in range(40)]
     bench = spark.createDataFrame([*enumerate(items), (98, None), (99, "")], "item_id bigint, text string")
