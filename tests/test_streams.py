@@ -13,7 +13,7 @@ from tallyflow.plans import streams as S
 from tallyflow.schemas import EVENTS, STORE
 from tallyflow.session import fresh_path, path_exists, work_scope
 from tallyflow.streaming.totals import RunningTotalsJob
-from tallyflow.streaming.windows import EventTimeWindowJob
+from tallyflow.streaming.windows import EventTimeWindowJob, SessionJob
 from tests.oracle import assert_same, canonical, duck
 from tests.streams_input import arrival_files
 
@@ -187,3 +187,24 @@ def test_windows_settled_once_for_several_batches(spark):
         job.close_all(part)
         found.append(canonical(job.repaired(part).collect()))
     assert found[0] and found[0] == found[1]
+
+
+def test_sessions_go_on_across_batches_and_drop_late_events(spark):
+    start = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    first = int(start.timestamp() * 1000)
+    job = SessionJob(spark, fresh_path(spark, "sessions"), "line_id", 5, blocks=3)
+    batches = [
+        [("a", 0, 1), ("a", 3, 2), ("a", 20, 4), (None, 1, 7), ("a", None, 99)],
+        [],
+        # 14 is late: its session would have ended at 19. 16 still joins the open session of 20.
+        [("a", 14, 100), ("a", 16, 8), ("a", 25, 16), ("a", 40, 32), ("b", 41, None)],
+        [("a", 60, 64)],
+    ]
+    for i, rows in enumerate(batches):
+        events = spark.createDataFrame(
+            [(None if ms is None else start + timedelta(milliseconds=ms), line, qty) for line, ms, qty in rows],
+            "ts timestamp, line_id string, qty int")
+        job.process(events, i)
+        job.process(events, i)      # run again, as after a failure
+    got = {(r.line_id, r.session_start - first, r.session_end - first, r.total) for r in job.emitted(events).collect()}
+    assert got == {("a", 0, 8, 3), (None, 1, 6, 7), ("a", 16, 30, 28), ("a", 40, 45, 32), ("b", 41, 46, None)}
